@@ -104,3 +104,30 @@ def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None
 
 
 __all__ = [n for n in dir() if n.startswith("dq_")] + ["quality_gate_job", "F"]
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds for checks that need no row order.
+
+DQ_PBP_DUPLICATES_SQL = """
+SELECT gameId AS game_id, actionNumber AS action_number, CAST(count(*) AS BIGINT) AS cnt
+FROM pbp GROUP BY gameId, actionNumber HAVING count(*) > 1
+"""
+
+_TEAM_ROWS = """
+SELECT gameId AS game_id, homeTeam_teamId AS team_id FROM boxscore
+UNION ALL SELECT gameId, awayTeam_teamId FROM boxscore
+UNION ALL SELECT gameId, homeTeam_teamId FROM boxscore_text
+UNION ALL SELECT gameId, awayTeam_teamId FROM boxscore_text
+"""
+
+DQ_TEAM_STATS_DUPLICATES_SQL = f"""
+WITH t AS ({_TEAM_ROWS})
+SELECT game_id, team_id, CAST(count(*) AS BIGINT) AS cnt FROM t
+GROUP BY game_id, team_id HAVING count(*) > 1
+"""
+
+DQ_TEAM_STATS_COUNT_SQL = f"""
+WITH t AS ({_TEAM_ROWS})
+SELECT game_id, CAST(count(*) AS BIGINT) AS team_count FROM t
+GROUP BY game_id HAVING count(*) <> 2
+"""

@@ -153,3 +153,50 @@ def pbp_action_dedup_of(feeds: Feeds) -> DataFrame:
 
 def pbp_action_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return pbp_action_dedup_of(_feeds(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds, registered as views by
+# their file names, for queries whose result does not depend on row order.
+
+FACT_PLAYER_ROSTER_SQL = """
+SELECT playerId AS player_id, teamId AS team_id, season, rosterStatus AS roster_status,
+       fromYear AS from_year, toYear AS to_year, isTwoWay AS is_two_way, isTenDay AS is_ten_day,
+       jerseyNum AS jersey_num, seasonExperience AS season_experience
+FROM players WHERE season IS NOT NULL
+"""
+
+
+def _team_stats_side_sql(feed: str, side: str, home: bool) -> str:
+    stats = ", ".join(f"{side}_statistics_{src} AS {dst}" for dst, src in X.TEAM_STATS)
+    return (f"SELECT gameId AS game_id, {side}_teamId AS team_id, {str(home).upper()} AS is_home_team, "
+            f"{stats} FROM {feed}")
+
+
+FACT_TEAM_GAME_STATS_SQL = "\nUNION ALL\n".join(
+    _team_stats_side_sql(feed, side, side == "homeTeam")
+    for feed in ("boxscore", "boxscore_text") for side in ("homeTeam", "awayTeam")
+)
+
+DIM_DATES_SQL = """
+WITH d AS (SELECT DISTINCT CAST(substr(gameDateEst, 1, 10) AS DATE) AS full_date
+           FROM game_schedule WHERE gameDateEst IS NOT NULL)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS BIGINT) AS date_id, full_date,
+       CAST(year(full_date) AS BIGINT) AS year, CAST(month(full_date) AS BIGINT) AS month,
+       CAST(isodow(full_date) AS BIGINT) AS day_of_week, CAST(week(full_date) AS BIGINT) AS week_number,
+       CAST(NULL AS VARCHAR) AS season_type
+FROM d
+"""
+
+FACT_GAME_LEADERS_SQL = """
+WITH l AS (SELECT gameId, unnest(pointsLeaders) AS e FROM game_schedule)
+SELECT gameId AS game_id, e.teamId AS team_id, e.personId AS player_id, 'points' AS stat_type,
+       coalesce(CAST(e.points AS DOUBLE), 0.0) AS value
+FROM l WHERE e.personId IS NOT NULL AND e.personId <> 0
+"""
+
+READ_SOURCES_SQL = """
+SELECT 'players' AS source, CAST(count(*) AS BIGINT) AS row_count FROM players
+UNION ALL SELECT 'schedule', CAST(count(*) AS BIGINT) FROM game_schedule
+UNION ALL SELECT 'boxscore', CAST((SELECT count(*) FROM boxscore) + (SELECT count(*) FROM boxscore_text) AS BIGINT)
+UNION ALL SELECT 'pbp', CAST(count(*) AS BIGINT) FROM pbp
+"""
