@@ -283,7 +283,12 @@ def update_batch(feeds: Feeds, current_arenas: DataFrame) -> dict[str, DataFrame
     stable, named = delivery_arenas(current_arenas, feeds.schedule_update)
     built = dict(build_tables(feeds, arenas=stable, leaders_from_json=True,
                               schedule=feeds.schedule_update, with_box_and_pbp=False))
-    built["dim_arenas"] = named.drop("is_new").withColumn(S.TYPE_OK_COL, F.lit(True))
+    # Ids are unique in the delivery's arenas; order them by id so every row has
+    # a position (min_by ignores rows whose ordering value is null).
+    position = F.struct(F.lit(0).alias("rank"), F.lit("").alias("file"),
+                        F.col("arena_id").alias("row"), F.lit(0).alias("side"), F.lit(0).alias("pos"))
+    built["dim_arenas"] = named.drop("is_new").withColumn(S.ORDER_COL, position) \
+        .withColumn(S.TYPE_OK_COL, F.lit(True))
     return first_wins_batch(built)
 
 
