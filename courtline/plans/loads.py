@@ -15,7 +15,7 @@ from courtline.operators import merge as M
 from courtline.operators.dimensions import build_dim_arenas
 from courtline.operators.firstwins import first_wins, public, quarantine
 from courtline.operators.quality import quality_report
-from courtline.plans.star import build_tables, built_public
+from courtline.plans.star import PersistedTables, build_tables, built_public
 from courtline.plans.warehouse import BLOCK_COL, Warehouse, _all_tables, game_block, new_load_id
 from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
@@ -99,7 +99,7 @@ def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks
     fingerprint = input_fingerprint(spark, feeds)
     finished = finish_staged(wh, fingerprint, "first_wins")
     if finished is None:
-        built = build_tables(feeds)
+        built = PersistedTables(build_tables(feeds))
         ids = wh.manifest_ids()
         base = ids[-1] if ids else ""
         load_id = new_load_id()
@@ -117,7 +117,9 @@ def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks
         wh.commit(parts, load_id)
         finished = load_id
         if run_checks:
-            quality_report(built_public(feeds)).write.parquet(f"{wh.root}/reports/v={load_id}")
+            checked = {n: public(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES}
+            quality_report(checked).write.parquet(f"{wh.root}/reports/v={load_id}")
+        built.release()
     q = spark.read.parquet(f"{wh.root}/quarantine/v={finished}")
     q_counts = q.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     written = wh.row_counts(finished).withColumnRenamed("row_count", "rows_written")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import quality as Q
-from courtline.plans.star import built_public
+from courtline.plans.star import PersistedTables, built_public
 from courtline.session import configure
 from courtline.sources.feeds import Feeds
 
@@ -81,20 +81,29 @@ def dq_player_not_on_roster(spark, folder, limit: int = Q.ROSTER_LIST_LIMIT) ->
 
 
 def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str | None = None):
-    """The fifteen-check report; written as Parquet when ``report_path`` is given."""
-    report = Q.quality_report(built(spark, folder), as_of)
+    """The fifteen-check report; written as Parquet when ``report_path`` is given.
+
+    The built tables are persisted while the fifteen checks run (several
+    checks read each table) and released afterwards; the report itself is
+    fifteen rows.
+    """
+    tables = PersistedTables(built(spark, folder))
+    report = Q.quality_report(tables, as_of)
     if report_path:
         report.write.mode("overwrite").parquet(report_path)
-        report = spark.read.parquet(report_path).orderBy("check_order")
-    return report
+        out = spark.read.parquet(report_path).orderBy("check_order")
+    else:
+        out = spark.createDataFrame(report.collect(), report.schema)
+    tables.release()
+    return out
 
 
 def dq_summary(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_summary(Q.quality_report(built(spark, folder), as_of))
+    return Q.quality_summary(dq_report(spark, folder, as_of))
 
 
 def dq_gate(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_gate(Q.quality_report(built(spark, folder), as_of))
+    return Q.quality_gate(dq_report(spark, folder, as_of))
 
 
 def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None = None) -> None:

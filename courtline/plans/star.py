@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,3 +132,33 @@ def star_schema_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> Dat
     return (names.join(counts, "table_name", "left")
             .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "_i")
             .orderBy("_i").drop("_i"))
+
+
+class PersistedTables(Mapping):
+    """Tables persisted (memory, then disk) on first use, for jobs that read them many times.
+
+    A load stages, quarantines and checks every built table; without this each
+    step would rebuild it from the feeds (JSON parsing included).  Lost blocks
+    are recomputed from lineage, so an executor loss costs time, not results.
+    Call ``release()`` when the job is done.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+        self._held: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._held:
+            self._held[name] = self._tables[name].persist(StorageLevel.MEMORY_AND_DISK)
+        return self._held[name]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def release(self) -> None:
+        for df in self._held.values():
+            df.unpersist()
+        self._held.clear()
