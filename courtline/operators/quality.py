@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -230,20 +231,25 @@ def _summarize(check: Check, violations: DataFrame, examples: int = 5) -> DataFr
     )
 
 
-def quality_report(t: Tables, as_of: dt.datetime | None = None) -> DataFrame:
+def quality_report(t: Tables, as_of: dt.datetime | None = None, parallel: int = 8) -> DataFrame:
     """The fifteen checks in order: name, category, outcome, severity, count, examples.
 
     A clean check passes with INFO; checks 8, 14 and 15 only warn (passed,
-    WARNING); any other violation fails with ERROR.
+    WARNING); any other violation fails with ERROR.  Each check is an
+    independent Spark job giving one row; up to ``parallel`` of them run at
+    once from driver threads, so small checks share the cluster instead of
+    queueing behind each other.  The report is the fifteen collected rows.
     """
-    rows = []
-    for check in CHECKS:
+    def run(check: Check):
         v = invalid_dates(t, as_of) if check.order == 11 else check.run(t)
-        rows.append(_summarize(check, v))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("check_order")
+        summary = _summarize(check, v)
+        return summary.schema, summary.collect()[0]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(run, CHECKS))
+    schema = results[0][0]
+    spark = next(iter(t.values())).sparkSession
+    return spark.createDataFrame([r for _, r in results], schema)
 
 
 def quality_summary(report: DataFrame) -> DataFrame:

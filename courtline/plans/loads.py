@@ -5,6 +5,7 @@ schedule updates, game-fact replacement, idempotency audit and resume.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,16 +104,26 @@ def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks
         ids = wh.manifest_ids()
         base = ids[-1] if ids else ""
         load_id = new_load_id()
-        parts: dict[str, dict[str, str]] = {}
-        quarantined = []
-        for i, name in enumerate(S.TABLE_NAMES):
-            if stop_after_tables is not None and i >= stop_after_tables:
-                raise InterruptedError(f"load stopped after staging {i} tables")
-            contract = S.BY_NAME[name]
-            loaded = first_wins(built[name], contract)
-            parts[name] = wh.stage(name, public(loaded, contract), load_id)
-            quarantined.append(quarantine(built[name], contract, loaded))
+        names = list(S.TABLE_NAMES)
+        if stop_after_tables is not None:
+            names = names[:stop_after_tables]
+        # Winners are staged and then anti-joined for the quarantine: keep them.
+        loaded = PersistedTables({n: first_wins(built[n], S.BY_NAME[n]) for n in names})
+
+        def stage(name: str) -> dict[str, str]:
+            return wh.stage(name, public(loaded[name], S.BY_NAME[name]), load_id)
+
+        # Tables are independent Spark jobs; staging them from several driver
+        # threads lets small tables run beside the large ones.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            parts = dict(zip(names, pool.map(stage, names)))
+        if stop_after_tables is not None:
+            built.release()
+            loaded.release()
+            raise InterruptedError(f"load stopped after staging {len(names)} tables")
+        quarantined = [quarantine(built[n], S.BY_NAME[n], loaded[n]) for n in names]
         wh.write_quarantine(_union(quarantined), load_id)
+        loaded.release()
         _stage_marker(wh, load_id, parts, fingerprint, base, "first_wins")
         wh.commit(parts, load_id)
         finished = load_id

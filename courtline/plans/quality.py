@@ -85,7 +85,7 @@ def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str
 
     The built tables are persisted while the fifteen checks run (several
     checks read each table) and released afterwards; the report itself is
-    fifteen rows.
+    fifteen collected rows.
     """
     tables = PersistedTables(built(spark, folder))
     report = Q.quality_report(tables, as_of)
@@ -93,7 +93,7 @@ def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str
         report.write.mode("overwrite").parquet(report_path)
         out = spark.read.parquet(report_path).orderBy("check_order")
     else:
-        out = spark.createDataFrame(report.collect(), report.schema)
+        out = report
     tables.release()
     return out
 

@@ -32,6 +32,7 @@ from courtline import schema as S
 
 MANIFESTS = "manifests"
 BLOCK_COL = "game_block"
+FILES_PER_BLOCK = 8
 
 
 def game_block(game_id: str = "game_id") -> "F.Column":
@@ -102,15 +103,19 @@ class Warehouse:
         """Write one table version; returns block -> folder of what was written.
 
         Game facts are written partitioned by block and sorted within each
-        file by game, so a reader of one game touches few row groups.
+        file by game, so a reader of one game touches few row groups.  Rows
+        are hash-partitioned on (block, game bucket): each block is written
+        by at most ``FILES_PER_BLOCK`` tasks, so a block becomes that many
+        files however many tasks the job has, and no sampling pass is needed.
         """
         contract = S.BY_NAME[name]
         base = f"{self.root}/{name}/v={load_id}"
         df = df.select(*contract.column_names)
         if contract.is_game_fact:
             sort = [c for c in ("game_id", "action_number", "player_id", "team_id") if c in df.columns]
+            bucket = F.pmod(F.xxhash64("game_id"), F.lit(FILES_PER_BLOCK))
             (df.withColumn(BLOCK_COL, game_block("game_id"))
-             .repartition(BLOCK_COL).sortWithinPartitions(BLOCK_COL, *sort)
+             .repartition(BLOCK_COL, bucket).sortWithinPartitions(BLOCK_COL, *sort)
              .write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(base))
             blocks = self._list(f"{base}/{BLOCK_COL}=*/*.parquet")
             found = sorted({p.rsplit("/", 2)[-2].split("=", 1)[1] for p in blocks})
