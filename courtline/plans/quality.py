@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import quality as Q
 from courtline.plans.star import PersistedTables, built_public
-from courtline.session import configure
+from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
 
 
@@ -81,29 +81,34 @@ def dq_player_not_on_roster(spark, folder, limit: int = Q.ROSTER_LIST_LIMIT) ->
 
 
 def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str | None = None):
-    """The fifteen-check report; written as Parquet when ``report_path`` is given.
+    """The fifteen-check report, written as Parquet to ``report_path``.
 
-    The built tables are persisted while the fifteen checks run (several
+    Without a path the report goes to a fresh folder under the checkpoint
+    root; the tables are read back from what was written.  The built tables are persisted while the fifteen checks run (several
     checks read each table) and released afterwards; the report itself is
     fifteen collected rows.
     """
     tables = PersistedTables(built(spark, folder))
     report = Q.quality_report(tables, as_of)
-    if report_path:
-        report.write.mode("overwrite").parquet(report_path)
-        out = spark.read.parquet(report_path).orderBy("check_order")
-    else:
-        out = report
     tables.release()
-    return out
+    path = report_path or scratch_path(spark, "quality_report")
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("check_order")
+
+
+def _report_rows(spark, folder, as_of):
+    tables = PersistedTables(built(spark, folder))
+    report = Q.quality_report(tables, as_of)
+    tables.release()
+    return report
 
 
 def dq_summary(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_summary(dq_report(spark, folder, as_of))
+    return Q.quality_summary(_report_rows(spark, folder, as_of))
 
 
 def dq_gate(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_gate(dq_report(spark, folder, as_of))
+    return Q.quality_gate(_report_rows(spark, folder, as_of))
 
 
 def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None = None) -> None:

@@ -151,8 +151,23 @@ def pbp_action_dedup_of(feeds: Feeds) -> DataFrame:
     return latest_per_action(X.build_fact_play_by_play(feeds.pbp))
 
 
-def pbp_action_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return pbp_action_dedup_of(_feeds(spark, folder))
+def write_pbp_action_dedup(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write the deduplicated play-by-play to ``target``, by block of games; return it."""
+    from courtline.plans.warehouse import BLOCK_COL, game_block
+
+    dedup = pbp_action_dedup_of(_feeds(spark, folder))
+    (dedup.withColumn(BLOCK_COL, game_block("game_id"))
+     .repartition(BLOCK_COL, F.pmod(F.xxhash64("game_id"), F.lit(8)))
+     .sortWithinPartitions("game_id", "action_number")
+     .write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(target))
+    return spark.read.parquet(target).drop(BLOCK_COL)
+
+
+def pbp_action_dedup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The deduplicated play-by-play, written to ``target`` (a fresh scratch table by default)."""
+    from courtline.session import scratch_path
+
+    return write_pbp_action_dedup(spark, folder, target or scratch_path(spark, "pbp_dedup"))
 
 
 # Reference SQL (DuckDB dialect) over the raw feeds, registered as views by

@@ -231,3 +231,37 @@ def team_pace_of(t) -> DataFrame:
 
 def team_pace(spark: SparkSession, folder: str) -> DataFrame:
     return team_pace_of(warehouse(spark, folder))
+
+
+# --------------------------------------------------------------- four factors
+
+def team_four_factors_of(t) -> DataFrame:
+    """The four factors of each team in each game.
+
+    efg_pct = (FGM + 0.5 * 3PM) / FGA; tov_pct = turnovers / (FGA + 0.44 * FTA
+    + turnovers); orb_pct = offensive rebounds / (offensive rebounds + the
+    opponent's defensive rebounds); ft_rate = FTM / FGA.  Each is null when its
+    denominator is 0 or the opponent row is missing (a game needs exactly two
+    team rows).  The opponent comes from a window over the game's rows.
+    """
+    s = t["fact_team_game_stats"]
+    w = Window.partitionBy("game_id")
+    opp_dreb = F.when(F.count(F.lit(1)).over(w) == 2,
+                      F.sum("rebounds_defensive").over(w) - F.col("rebounds_defensive"))
+    x = s.select("game_id", "team_id", "field_goals_made", "field_goals_attempted",
+                 "three_pointers_made", "free_throws_made", "free_throws_attempted",
+                 "turnovers", "rebounds_offensive", opp_dreb.alias("opp_dreb"))
+    fga, fta = F.col("field_goals_attempted"), F.col("free_throws_attempted")
+    tov_den = fga + 0.44 * fta + F.col("turnovers")
+    orb_den = F.col("rebounds_offensive") + F.col("opp_dreb")
+    return x.select(
+        "game_id", "team_id",
+        F.when(fga != 0, (F.col("field_goals_made") + 0.5 * F.col("three_pointers_made")) / fga).alias("efg_pct"),
+        F.when(tov_den != 0, F.col("turnovers") / tov_den).alias("tov_pct"),
+        F.when(orb_den != 0, F.col("rebounds_offensive") / orb_den).alias("orb_pct"),
+        F.when(fga != 0, F.col("free_throws_made") / fga).alias("ft_rate"),
+    )
+
+
+def team_four_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return team_four_factors_of(warehouse(spark, folder))

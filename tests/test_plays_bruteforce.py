@@ -87,3 +87,28 @@ def test_largest_lead_and_quarters(spark, odd, pbp_pd):
     got_q = {(r.game_id, r.period): (r.home_points, r.away_points)
              for r in plays.quarter_scores(spark, odd).collect()}
     assert got_q == want_q
+
+
+def test_team_four_factors_bruteforce(spark, odd):
+    from courtline.plans import analytics, teams
+
+    t = analytics.warehouse(spark, odd)
+    stats = t["fact_team_game_stats"].toPandas()
+    want = {}
+    for gid, g in stats.groupby("game_id"):
+        for r in g.itertuples():
+            opp = g[g.team_id != r.team_id]
+            fga, fta = r.field_goals_attempted, r.free_throws_attempted
+            tov_den = fga + 0.44 * fta + r.turnovers
+            orb_den = r.rebounds_offensive + opp.rebounds_defensive.iloc[0] if len(g) == 2 else None
+            want[(gid, r.team_id)] = (
+                (r.field_goals_made + 0.5 * r.three_pointers_made) / fga if fga else None,
+                r.turnovers / tov_den if tov_den else None,
+                r.rebounds_offensive / orb_den if orb_den else None,
+                r.free_throws_made / fga if fga else None,
+            )
+    got = {(r.game_id, r.team_id): (r.efg_pct, r.tov_pct, r.orb_pct, r.ft_rate)
+           for r in teams.team_four_factors_of(t).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, nan_ok=True), k
