@@ -122,14 +122,23 @@ def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks
             loaded.release()
             raise InterruptedError(f"load stopped after staging {len(names)} tables")
         quarantined = [quarantine(built[n], S.BY_NAME[n], loaded[n]) for n in names]
-        wh.write_quarantine(_union(quarantined), load_id)
+
+        def checks() -> None:
+            if run_checks:
+                checked = {n: public(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES}
+                quality_report(checked).coalesce(1).write.parquet(f"{wh.root}/reports/v={load_id}")
+
+        # The quarantine write and the quality checks read the same persisted
+        # tables and are independent: run them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            pending = [pool.submit(wh.write_quarantine, _union(quarantined), load_id),
+                       pool.submit(checks)]
+            for f in pending:
+                f.result()
         loaded.release()
         _stage_marker(wh, load_id, parts, fingerprint, base, "first_wins")
         wh.commit(parts, load_id)
         finished = load_id
-        if run_checks:
-            checked = {n: public(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES}
-            quality_report(checked).write.parquet(f"{wh.root}/reports/v={load_id}")
         built.release()
     q = spark.read.parquet(f"{wh.root}/quarantine/v={finished}")
     q_counts = q.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -123,15 +124,17 @@ def built_public(feeds: Feeds) -> LazyTables:
     return _lazy_map(build_tables(feeds), lambda n, df: public(df, S.BY_NAME[n]))
 
 
-def star_schema_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count of each built table as one DataFrame (one job, ten scans)."""
-    parts = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
-    counts = _union(parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    names = spark.createDataFrame([(n, i) for i, n in enumerate(S.TABLE_NAMES)],
-                                  "table_name string, _i int")
-    return (names.join(counts, "table_name", "left")
-            .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "_i")
-            .orderBy("_i").drop("_i"))
+def star_schema_counts(spark: SparkSession, tables: Mapping[str, DataFrame],
+                       parallel: int = 4) -> DataFrame:
+    """Row count of each built table.
+
+    The ten counts are independent jobs submitted from a few driver threads,
+    so small tables do not wait behind the play-by-play; only ten numbers
+    reach the driver.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(lambda n: (n, tables[n].count()), S.TABLE_NAMES))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 class PersistedTables(Mapping):
