@@ -105,7 +105,8 @@ WIN_FEATURES = ["diff", "secs_left", "diff_scaled", "overtime", "diff_urgency"]
 def win_probability_model_of(a: DataFrame, schedule: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """Home win probability for every action of games after the split date."""
     day, _ = date_from_text(F.col("gameDateEst"))
-    games = schedule_games(schedule).where(
+    games = schedule_games(schedule, ["gameId", "gameStatus", "gameDateEst", "homeTeam_score",
+                                      "awayTeam_score"]).where(
         (F.col("gameStatus") == 3) & F.col("homeTeam_score").isNotNull()
         & F.col("awayTeam_score").isNotNull() & (F.col("homeTeam_score") != F.col("awayTeam_score"))
     ).select(F.col("gameId").alias("game_id"), day.alias("game_date"),
@@ -148,7 +149,8 @@ def player_points_forecast_of(t, schedule: DataFrame, recent: int = 10) -> DataF
                .groupBy(F.col("x.team_id").alias("team_id"))
                .agg(F.avg("y.points").alias("allowed")))
     league = team_pts.agg(F.avg("points")).first()[0] or 1.0
-    upcoming = schedule_games(schedule).where(F.col("gameStatus") == 1).select(
+    upcoming = schedule_games(schedule, ["gameId", "gameStatus", "homeTeam_teamId",
+                                         "awayTeam_teamId"]).where(F.col("gameStatus") == 1).select(
         F.col("gameId").alias("game_id"),
         F.inline(F.array(
             F.struct(F.col("homeTeam_teamId").alias("team_id"), F.col("awayTeam_teamId").alias("opp_id"),

@@ -121,7 +121,7 @@ def scoring_runs(spark, folder):
 
 def clutch_scoring_of(a: DataFrame, schedule: DataFrame) -> DataFrame:
     """Points in period 4 or later, 5 minutes or less left, margin at most 5 before the shot."""
-    home = schedule_games(schedule).select(F.col("gameId").alias("game_id"),
+    home = schedule_games(schedule, ["gameId", "homeTeam_teamId"]).select(F.col("gameId").alias("game_id"),
                                            F.col("homeTeam_teamId").alias("_home"))
     pts = shot_value(F.col("action_type"))
     m = (a.where(made(F.col("shot_result")) & pts.isNotNull() & (F.col("period") >= 4)

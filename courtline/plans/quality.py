@@ -145,3 +145,53 @@ WITH t AS ({_TEAM_ROWS})
 SELECT game_id, CAST(count(*) AS BIGINT) AS team_count FROM t
 GROUP BY game_id HAVING count(*) <> 2
 """
+
+# Every schedule row finds its arena (the arena dimension is built from the
+# same schedule), so over the raw feeds fact_games is the schedule itself.
+
+DQ_GAMES_TEAM_FK_SQL = """
+WITH teams AS (SELECT teamId AS team_id FROM players
+               UNION SELECT homeTeam_teamId FROM game_schedule
+               UNION SELECT awayTeam_teamId FROM game_schedule)
+SELECT DISTINCT gameId AS game_id, homeTeam_teamId AS home_team_id, awayTeam_teamId AS away_team_id
+FROM game_schedule g
+WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = g.homeTeam_teamId)
+   OR NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = g.awayTeam_teamId)
+"""
+
+DQ_TEAM_STATS_GAME_FK_SQL = f"""
+WITH t AS ({_TEAM_ROWS})
+SELECT DISTINCT game_id FROM t WHERE game_id NOT IN (SELECT gameId FROM game_schedule)
+"""
+
+DQ_MISSING_SCORES_SQL = """
+SELECT DISTINCT gameId AS game_id, homeTeam_score AS home_score, awayTeam_score AS away_score
+FROM game_schedule WHERE homeTeam_score IS NULL OR awayTeam_score IS NULL
+"""
+
+_TEAM_POINTS = """
+SELECT gameId AS game_id, TRUE AS is_home, homeTeam_statistics_points AS points FROM boxscore
+UNION ALL SELECT gameId, FALSE, awayTeam_statistics_points FROM boxscore
+UNION ALL SELECT gameId, TRUE, homeTeam_statistics_points FROM boxscore_text
+UNION ALL SELECT gameId, FALSE, awayTeam_statistics_points FROM boxscore_text
+"""
+
+DQ_SCORE_VS_TEAM_STATS_SQL = f"""
+WITH t AS ({_TEAM_POINTS})
+SELECT DISTINCT g.gameId AS game_id, g.homeTeam_score AS home_score, g.awayTeam_score AS away_score,
+       h.points AS home_team_points, a.points AS away_team_points
+FROM game_schedule g
+JOIN t h ON h.game_id = g.gameId AND h.is_home
+JOIN t a ON a.game_id = g.gameId AND NOT a.is_home
+WHERE g.homeTeam_score <> h.points OR g.awayTeam_score <> a.points
+"""
+
+DQ_PBP_FINAL_SCORE_SQL = """
+WITH p AS (SELECT gameId, max(CAST(scoreHome AS BIGINT)) AS pbp_home,
+                  max(CAST(scoreAway AS BIGINT)) AS pbp_away
+           FROM pbp GROUP BY gameId)
+SELECT DISTINCT p.gameId AS game_id, pbp_home, pbp_away, g.homeTeam_score AS home_score,
+       g.awayTeam_score AS away_score
+FROM p JOIN game_schedule g ON g.gameId = p.gameId
+WHERE pbp_home <> g.homeTeam_score OR pbp_away <> g.awayTeam_score
+"""

@@ -11,17 +11,25 @@ from courtline.session import configure
 from courtline.sources.feeds import Feeds
 
 
-def schedule_games(schedule: DataFrame) -> DataFrame:
-    """One row per gameId (repeated schedule rows are identical copies).
+def schedule_games(schedule: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per gameId; repeated schedule rows of a game are identical copies.
 
-    ``dropDuplicates`` is a hash aggregate with a partial step, so many copies
-    of one game are reduced map-side before the shuffle.
+    With ``columns`` (which must include gameId) the feed is narrowed first
+    and deduplicated with ``distinct``: a key-only hash aggregate with a
+    map-side partial step, so many copies of a game are reduced before the
+    shuffle and only the needed columns are read.
     """
-    return schedule.dropDuplicates(["gameId"])
+    if columns:
+        return schedule.select(*columns).distinct()
+    return schedule.drop("_file", "_row").dropDuplicates(["gameId"])
+
+
+FINAL_COLUMNS = ["gameId", "gameStatus", "seasonType", "gameDateEst", "gameDateTimeUTC",
+                 "homeTeam_teamId", "awayTeam_teamId", "homeTeam_score", "awayTeam_score"]
 
 
 def final_games(schedule: DataFrame, regular_only: bool = False) -> DataFrame:
-    g = schedule_games(schedule).where(
+    g = schedule_games(schedule, FINAL_COLUMNS).where(
         (F.col("gameStatus") == 3)
         & F.col("homeTeam_score").isNotNull() & F.col("awayTeam_score").isNotNull()
     )
@@ -158,7 +166,8 @@ def team_rest_days_of(schedule: DataFrame) -> DataFrame:
     team's previous playing day, from a window over distinct (team, day)
     rows, which number at most the days of the calendar.
     """
-    g = schedule_games(schedule)
+    g = schedule_games(schedule, ["gameId", "gameDateEst", "gameSequence",
+                                  "homeTeam_teamId", "awayTeam_teamId"])
     day, _ = date_from_text(F.col("gameDateEst"))
     sides = F.array(
         F.struct(F.col("homeTeam_teamId").alias("team_id")),

@@ -23,6 +23,11 @@ CASES = [
     ("dq_pbp_duplicates", quality.dq_pbp_duplicates, quality.DQ_PBP_DUPLICATES_SQL),
     ("dq_team_stats_duplicates", quality.dq_team_stats_duplicates, quality.DQ_TEAM_STATS_DUPLICATES_SQL),
     ("dq_team_stats_count", quality.dq_team_stats_count, quality.DQ_TEAM_STATS_COUNT_SQL),
+    ("dq_games_team_fk", quality.dq_games_team_fk, quality.DQ_GAMES_TEAM_FK_SQL),
+    ("dq_team_stats_game_fk", quality.dq_team_stats_game_fk, quality.DQ_TEAM_STATS_GAME_FK_SQL),
+    ("dq_missing_scores", quality.dq_missing_scores, quality.DQ_MISSING_SCORES_SQL),
+    ("dq_score_vs_team_stats", quality.dq_score_vs_team_stats, quality.DQ_SCORE_VS_TEAM_STATS_SQL),
+    ("dq_pbp_final_score", quality.dq_pbp_final_score, quality.DQ_PBP_FINAL_SCORE_SQL),
 ]
 
 
