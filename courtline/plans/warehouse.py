@@ -135,6 +135,25 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def create_schema(self) -> bool:
+        """Make every missing table exist, empty; leave existing ones alone.
+
+        An empty warehouse gets a first manifest listing ten empty tables.
+        Returns True when it created one.
+        """
+        if self.manifest_ids():
+            return False
+        self.commit({n: {} for n in S.TABLE_NAMES}, new_load_id())
+        return True
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the current tables as temporary views for ``spark.sql``."""
+        names = []
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def row_counts(self, load_id: str | None = None) -> DataFrame:
         """Rows in each of the ten tables, all ten always listed (empty gives 0)."""
         parts = self.parts(load_id)

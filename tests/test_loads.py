@@ -100,3 +100,18 @@ def test_gate_raises_on_error(spark):
     with pytest.raises(QualityGateFailed):
         enforce_gate(report)
     enforce_gate(report.where("check_order = 2"))
+
+
+def test_load_all_modes_and_views(spark, small):
+    from courtline.plans.pipeline import load_all, run_pipeline
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    assert wh.create_schema() is True and wh.create_schema() is False
+    assert all(r.row_count == 0 for r in wh.row_counts().collect())
+    with pytest.raises(ValueError):
+        load_all(spark, Feeds.in_folder(spark, small), wh, mode="MERGE")
+    res = run_pipeline(spark, small, wh.root, mode="FULL_REFRESH")
+    counts = {r.table_name: r.row_count for r in res.row_counts.collect()}
+    assert counts["dim_teams"] > 0 and res.quality_report.count() == 15
+    wh.register_views("t_")
+    assert spark.sql("SELECT count(*) AS n FROM t_dim_teams").first().n == counts["dim_teams"]
