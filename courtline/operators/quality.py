@@ -114,11 +114,18 @@ def team_stats_count(t: Tables) -> DataFrame:
 
 
 def score_vs_team_stats(t: Tables) -> DataFrame:
-    """Schedule score against the home and away box score rows, matched by side flag."""
-    games = t["fact_games"].select("game_id", "home_score", "away_score")
+    """Schedule score against the home and away box score rows, matched by side flag.
+
+    The result is a set of distinct tuples, so each side is made distinct
+    before the joins: re-sent copies of a game's rows then add nothing, where
+    pairing them all would grow with the square of the copies.
+    """
+    games = t["fact_games"].select("game_id", "home_score", "away_score").distinct()
     ts = t["fact_team_game_stats"]
-    home = ts.where(F.col("is_home_team")).select("game_id", F.col("points").alias("home_team_points"))
-    away = ts.where(~F.col("is_home_team")).select("game_id", F.col("points").alias("away_team_points"))
+    home = (ts.where(F.col("is_home_team"))
+            .select("game_id", F.col("points").alias("home_team_points")).distinct())
+    away = (ts.where(~F.col("is_home_team"))
+            .select("game_id", F.col("points").alias("away_team_points")).distinct())
     flagged = (games.join(home, "game_id").join(away, "game_id")
                .where((F.col("home_score") != F.col("home_team_points"))
                       | (F.col("away_score") != F.col("away_team_points"))))
@@ -133,7 +140,7 @@ def pbp_final_score(t: Tables) -> DataFrame:
     """
     pbp = (t["fact_play_by_play"].groupBy("game_id")
            .agg(F.max("score_home").alias("pbp_home"), F.max("score_away").alias("pbp_away")))
-    games = t["fact_games"].select("game_id", "home_score", "away_score")
+    games = t["fact_games"].select("game_id", "home_score", "away_score").distinct()
     flagged = (pbp.join(games, "game_id")
                .where((F.col("pbp_home") != F.col("home_score"))
                       | (F.col("pbp_away") != F.col("away_score"))))
