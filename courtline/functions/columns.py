@@ -93,3 +93,31 @@ def clock_seconds(clock: Column) -> Column:
         F.when(mmss != "", mmss.cast("double") * 60 + ss.cast("double"))
         .when(iso_m != "", iso_m.cast("double") * 60 + iso_s.cast("double"))
     )
+
+
+# SQL-text forms of the conversions above, for builders that assemble whole
+# projections as expression strings (one call into Spark per column).
+
+def sql_minutes(text: str) -> tuple[str, str]:
+    """(value, ok) SQL for whole minutes of the minutes text expression ``text``."""
+    rx = _MINUTES_RE.replace("\\", "\\\\")
+    t = f"trim({text})"
+    groups = ", ".join(f"nullif(regexp_extract({t}, '{rx}', {i}), '')" for i in (1, 2, 3))
+    value = f"(CASE WHEN {t} RLIKE '{rx}' THEN CAST(coalesce({groups}) AS BIGINT) END)"
+    ok = f"({text} IS NULL OR {t} = '' OR {value} IS NOT NULL)"
+    return value, ok
+
+
+def sql_variant(v: str, path: str, typ: str) -> tuple[str, str]:
+    """(value, ok) SQL for a typed value at ``path`` of variant ``v``.
+
+    ok is false when a present, non-null value did not cast.
+    """
+    raw = f"try_variant_get({v}, '{path}', 'variant')"
+    value = f"try_variant_get({v}, '{path}', '{typ}')"
+    ok = f"({raw} IS NULL OR is_variant_null({raw}) OR {value} IS NOT NULL)"
+    return value, ok
+
+
+def sql_all(oks: list[str]) -> str:
+    return " AND ".join(f"coalesce({o}, false)" for o in oks) if oks else "true"

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.columns import (
+    sql_all,
+    sql_minutes,
+    sql_variant,
     all_true,
     converted,
     date_from_text,
@@ -168,17 +171,14 @@ def build_fact_team_game_stats(box: DataFrame, rank: int = NATIVE_RANK) -> DataF
     """Each wide box score row becomes a home row and an away row, in one scan."""
     sides = []
     for side, side_no in SIDES:
-        sides.append(
-            F.struct(
-                F.col("gameId").alias("game_id"),
-                F.col(f"{side}_teamId").alias("team_id"),
-                F.lit(side_no == 0).alias("is_home_team"),
-                *[F.col(f"{side}_statistics_{src}").alias(dst) for dst, src in TEAM_STATS],
-                order_struct(rank, side_no),
-                F.lit(True).alias(TYPE_OK_COL),
-            )
-        )
-    return box.select(F.inline(F.array(*sides))).select(*_contract_cols(FACT_TEAM_GAME_STATS))
+        fields = [f"'game_id', gameId", f"'team_id', {side}_teamId",
+                  f"'is_home_team', {str(side_no == 0).lower()}"]
+        fields += [f"'{dst}', {side}_statistics_{src}" for dst, src in TEAM_STATS]
+        fields += [f"'{ORDER_COL}', named_struct('rank', CAST({rank} AS INT), 'file', _file, "
+                   f"'row', CAST(_row AS BIGINT), 'side', CAST({side_no} AS INT), 'pos', CAST(0 AS INT))",
+                   f"'{TYPE_OK_COL}', true"]
+        sides.append(f"named_struct({', '.join(fields)})")
+    return box.selectExpr(f"inline(array({', '.join(sides)}))").select(*_contract_cols(FACT_TEAM_GAME_STATS))
 
 
 def _field(struct_col: Column, struct_type: T.DataType | None, name: str, typ: str) -> Column:
@@ -237,82 +237,73 @@ def build_fact_player_game_stats_json(box: DataFrame, rank: int = JSON_RANK) ->
     """The same unnesting when player arrays arrive as JSON text, parsed leniently.
 
     Malformed text, JSON null and non-arrays give no rows for that side;
-    non-object elements are skipped one by one.
+    non-object elements are skipped one by one.  Projections are written as
+    SQL expression text so each column costs one call into Spark.
     """
     parts = []
     for side, side_no in SIDES:
-        arr = F.try_variant_get(F.try_parse_json(F.col(f"{side}_players")), "$", "array<variant>")
-        exploded = box.select(
-            "gameId", F.col(f"{side}_teamId").alias("_team"), "_file", "_row",
-            F.posexplode(arr).alias("_pos", "_p"),
-        ).where(F.schema_of_variant("_p").startswith("OBJECT"))
-        p = F.col("_p")
-        pid, pid_ok = _variant_value(p, "$.personId", "bigint")
-        exploded = exploded.where(truthy_id(pid))
-        starter_raw = F.try_variant_get(p, "$.starter", "variant")
-        starter = (F.schema_of_variant(starter_raw) == "STRING") & (
-            F.try_variant_get(p, "$.starter", "string") == "1"
-        )
-        jersey, jersey_ok = _variant_value(p, "$.jerseyNum", "string")
-        position, position_ok = _variant_value(p, "$.position", "string")
-        minutes_text, minutes_text_ok = _variant_value(p, "$.statistics.minutes", "string")
-        minutes, minutes_ok = minutes_whole(minutes_text)
-        stats, oks = [], [pid_ok, jersey_ok, position_ok, minutes_text_ok, minutes_ok]
+        exploded = box.selectExpr(
+            "gameId", f"{side}_teamId AS _team", "_file", "_row",
+            f"posexplode(try_variant_get(try_parse_json({side}_players), '$', 'array<variant>')) AS (_pos, _p)",
+        ).where("startswith(schema_of_variant(_p), 'OBJECT')")
+        pid, pid_ok = sql_variant("_p", "$.personId", "bigint")
+        exploded = exploded.where(f"coalesce({pid} <> 0, false)")
+        jersey, jersey_ok = sql_variant("_p", "$.jerseyNum", "string")
+        position, position_ok = sql_variant("_p", "$.position", "string")
+        minutes_text, minutes_text_ok = sql_variant("_p", "$.statistics.minutes", "string")
+        minutes, minutes_ok = sql_minutes(minutes_text)
+        starter = ("coalesce(schema_of_variant(try_variant_get(_p, '$.starter', 'variant')) = 'STRING' "
+                   "AND try_variant_get(_p, '$.starter', 'string') = '1', false)")
+        cols, oks = [], [pid_ok, jersey_ok, position_ok, minutes_text_ok, minutes_ok]
         for dst, src in PLAYER_STATS:
-            val, ok = _variant_value(p, f"$.statistics.{src}", "bigint")
-            stats.append(val.alias(dst))
+            val, ok = sql_variant("_p", f"$.statistics.{src}", "bigint")
+            cols.append(f"{val} AS {dst}")
             oks.append(ok)
-        parts.append(
-            exploded.select(
-                F.col("gameId").alias("game_id"),
-                pid.alias("player_id"),
-                F.col("_team").alias("team_id"),
-                jersey.alias("jersey_num"),
-                position.alias("position"),
-                F.coalesce(starter, F.lit(False)).alias("starter"),
-                minutes.alias("minutes"),
-                *stats,
-                *hidden(order_struct(rank, side_no, F.col("_pos")), all_true(oks)),
-            )
-        )
+        parts.append(exploded.selectExpr(
+            "gameId AS game_id", f"{pid} AS player_id", "_team AS team_id",
+            f"{jersey} AS jersey_num", f"{position} AS position", f"{starter} AS starter",
+            f"{minutes} AS minutes", *cols,
+            f"named_struct('rank', CAST({rank} AS INT), 'file', _file, 'row', CAST(_row AS BIGINT), "
+            f"'side', CAST({side_no} AS INT), 'pos', CAST(_pos AS INT)) AS {ORDER_COL}",
+            f"{sql_all(oks)} AS {TYPE_OK_COL}",
+        ))
     return parts[0].unionByName(parts[1]).select(*_contract_cols(FACT_PLAYER_GAME_STATS))
 
 
+# Play-by-play columns: warehouse name <- SQL over the feed's columns.
+PBP_COLUMNS = (
+    ("game_id", "gameId"), ("action_number", "actionNumber"), ("order_number", "orderNumber"),
+    ("period", "period"), ("clock", "clock"),
+    ("time_actual", "try_to_timestamp(timeActual)"),
+    ("team_id", "CAST(teamId AS BIGINT)"), ("player_id", "CAST(personId AS BIGINT)"),
+    ("action_type", "actionType"), ("sub_type", "subType"), ("descriptor", "descriptor"),
+    ("qualifiers", "qualifiers"), ("x_coord", "x"), ("y_coord", "y"), ("side", "side"),
+    ("shot_distance", "shotDistance"), ("shot_result", "shotResult"),
+    ("is_field_goal", "isFieldGoal <> 0"),
+    ("score_home", "try_cast(trim(CAST(scoreHome AS STRING)) AS BIGINT)"),
+    ("score_away", "try_cast(trim(CAST(scoreAway AS STRING)) AS BIGINT)"),
+    ("possession", "possession"),
+    ("location", "coalesce(location, '')"), ("description", "coalesce(description, '')"),
+    ("assist_person_id", "CAST(assistPersonId AS BIGINT)"), ("assist_total", "assistTotal"),
+    ("steal_person_id", "CAST(stealPersonId AS BIGINT)"), ("turnover_total", "turnoverTotal"),
+    ("rebound_total", "reboundTotal"), ("foul_personal_total", "foulPersonalTotal"),
+    ("foul_drawn_person_id", "CAST(foulDrawnPersonId AS BIGINT)"),
+)
+
+# Source values whose conversion can fail, with the converted column.
+PBP_CONVERTED = (("timeActual", "time_actual"), ("scoreHome", "score_home"), ("scoreAway", "score_away"))
+
+
 def build_fact_play_by_play(pbp: DataFrame) -> DataFrame:
     """Every action row typed and renamed; nothing filtered or deduplicated."""
-    t, t_ok = instant(F.col("timeActual"))
-    sh, sh_ok = whole_number(F.col("scoreHome").cast("string"))
-    sa, sa_ok = whole_number(F.col("scoreAway").cast("string"))
-    return pbp.select(
-        F.col("gameId").alias("game_id"),
-        F.col("actionNumber").alias("action_number"),
-        F.col("orderNumber").alias("order_number"),
-        "period", "clock",
-        t.alias("time_actual"),
-        F.col("teamId").cast("bigint").alias("team_id"),
-        F.col("personId").cast("bigint").alias("player_id"),
-        F.col("actionType").alias("action_type"),
-        F.col("subType").alias("sub_type"),
-        "descriptor", "qualifiers",
-        F.col("x").alias("x_coord"),
-        F.col("y").alias("y_coord"),
-        "side",
-        F.col("shotDistance").alias("shot_distance"),
-        F.col("shotResult").alias("shot_result"),
-        (F.col("isFieldGoal") != 0).alias("is_field_goal"),
-        sh.alias("score_home"),
-        sa.alias("score_away"),
-        "possession",
-        F.coalesce(F.col("location"), F.lit("")).alias("location"),
-        F.coalesce(F.col("description"), F.lit("")).alias("description"),
-        F.col("assistPersonId").cast("bigint").alias("assist_person_id"),
-        F.col("assistTotal").alias("assist_total"),
-        F.col("stealPersonId").cast("bigint").alias("steal_person_id"),
-        F.col("turnoverTotal").alias("turnover_total"),
-        F.col("reboundTotal").alias("rebound_total"),
-        F.col("foulPersonalTotal").alias("foul_personal_total"),
-        F.col("foulDrawnPersonId").cast("bigint").alias("foul_drawn_person_id"),
-        *hidden(order_struct(0), all_true([t_ok, sh_ok, sa_ok])),
+    ok = " AND ".join(f"({src} IS NULL OR {expr} IS NOT NULL)"
+                      for src, dst in PBP_CONVERTED
+                      for name, expr in PBP_COLUMNS if name == dst)
+    return pbp.selectExpr(
+        *[f"{expr} AS {name}" for name, expr in PBP_COLUMNS],
+        f"named_struct('rank', CAST(0 AS INT), 'file', _file, 'row', CAST(_row AS BIGINT), "
+        f"'side', CAST(0 AS INT), 'pos', CAST(0 AS INT)) AS {ORDER_COL}",
+        f"{ok} AS {TYPE_OK_COL}",
     ).select(*_contract_cols(FACT_PLAY_BY_PLAY))
 
 

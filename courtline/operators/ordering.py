@@ -14,6 +14,14 @@ from courtline.schema import ORDER_COL, TYPE_OK_COL
 from courtline.sources.feeds import FILE_COL, ROW_COL
 
 def order_struct(rank: int | Column = 0, side: int | Column = 0, pos: int | Column = 0) -> Column:
+    """The position struct; literal parts are inlined into one SQL expression."""
+    if all(not isinstance(v, Column) for v in (rank, side, pos)):
+        return F.expr(
+            f"named_struct('rank', CAST({int(rank)} AS INT), 'file', {FILE_COL}, "
+            f"'row', CAST({ROW_COL} AS BIGINT), 'side', CAST({int(side)} AS INT), "
+            f"'pos', CAST({int(pos)} AS INT))"
+        ).alias(ORDER_COL)
+
     def lit(v):
         return v if isinstance(v, Column) else F.lit(v)
 
@@ -25,5 +33,6 @@ def order_struct(rank: int | Column = 0, side: int | Column = 0, pos: int | Colu
         lit(pos).cast("int").alias("pos"),
     ).alias(ORDER_COL)
 
+
 def hidden(order: Column, type_ok: Column | None = None) -> list[Column]:
     return [order.alias(ORDER_COL), (type_ok if type_ok is not None else F.lit(True)).alias(TYPE_OK_COL)]
