@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.dimensions import first_row_per_key
 from courtline.schema import ORDER_COL, TYPE_OK_COL, TableContract
 
 
@@ -37,12 +36,18 @@ def passing_rows(built: DataFrame, contract: TableContract) -> DataFrame:
 def first_wins(built: DataFrame, contract: TableContract) -> DataFrame:
     """The rows a first-wins load keeps, with the hidden columns.
 
-    Winners come from a ``min_by`` aggregate, whose map-side partial step
-    keeps a key with millions of copies from landing whole in one task.
+    Two steps: the winning position per key is found from narrow
+    (key, position) rows by an aggregate with a map-side partial step, so a
+    key with millions of copies never lands whole in one task and only narrow
+    rows are sorted; the winners are then picked from the full rows by a
+    shuffled hash semi join on the position, which is unique per row and
+    therefore free of key skew.
     """
-    return first_row_per_key(
-        passing_rows(built, contract), list(contract.key), contract.column_names
-    )
+    rows = passing_rows(built, contract)
+    won = (rows.groupBy(*contract.key).agg(F.min(ORDER_COL).alias(ORDER_COL))
+           .select(ORDER_COL))
+    return rows.join(won.hint("shuffle_hash"), ORDER_COL, "left_semi").select(
+        *contract.column_names, ORDER_COL, TYPE_OK_COL)
 
 
 def quarantine(built: DataFrame, contract: TableContract, winners: DataFrame) -> DataFrame:
