@@ -11,14 +11,14 @@ from courtline.schema import FACT_PLAY_BY_PLAY, ORDER_COL
 def latest_per_action(pbp_fact: DataFrame) -> DataFrame:
     """One row per (game_id, action_number): the last delivered, plus ``versions``.
 
-    ``max_by`` over the feed position is a hash aggregate with a partial
-    step, so a key re-sent many times costs no more than one group.
+    The latest position and the delivery count per action come from an
+    aggregate over narrow (key, position) rows with a map-side partial step,
+    so an action re-sent millions of times is reduced before the shuffle;
+    the winning rows are then picked by a shuffled hash join on the
+    position, unique per row and so free of key skew.
     """
-    payload = [c for c in FACT_PLAY_BY_PLAY.column_names if c not in FACT_PLAY_BY_PLAY.key]
-    won = pbp_fact.groupBy("game_id", "action_number").agg(
-        F.max_by(F.struct(*payload), F.col(ORDER_COL)).alias("_w"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return won.select(
-        "game_id", "action_number", *[F.col("_w." + c).alias(c) for c in payload], "versions"
-    ).select(*FACT_PLAY_BY_PLAY.column_names, "versions")
+    won = (pbp_fact.groupBy("game_id", "action_number")
+           .agg(F.max(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("versions"))
+           .select(ORDER_COL, "versions"))
+    return (pbp_fact.join(won.hint("shuffle_hash"), ORDER_COL)
+            .select(*FACT_PLAY_BY_PLAY.column_names, F.col("versions").cast("bigint")))
