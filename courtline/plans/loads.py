@@ -207,22 +207,25 @@ def apply_batch(spark: SparkSession, wh: Warehouse, incoming: dict[str, DataFram
     load_id = new_load_id()
     cur_parts = wh.parts()
     current = {n: wh.read(n, cur_parts) for n in S.TABLE_NAMES}
-    parts: dict[str, dict[str, str]] = {}
-    removed, added = {}, {}
     games_scope = incoming["fact_games"].select("game_id").distinct()
-    for name in S.TABLE_NAMES:
+
+    def merge(name: str):
         contract = S.BY_NAME[name]
         inc = incoming[name].select(*contract.column_names)
         if contract.is_game_fact:
             scope = games_scope
             if scope_by_table and name != "fact_games":
                 scope = scope.unionByName(inc.select("game_id")).distinct()
-            parts[name], removed[name], added[name] = _replace_fact(
-                wh, name, cur_parts[name], inc, scope, load_id)
-        else:
-            change = M.replace_by_key(current[name], inc, list(contract.key))
-            parts[name] = wh.stage(name, change.table, load_id)
-            removed[name], added[name] = change.removed, change.added
+            return _replace_fact(wh, name, cur_parts[name], inc, scope, load_id)
+        change = M.replace_by_key(current[name], inc, list(contract.key))
+        return wh.stage(name, change.table, load_id), change.removed, change.added
+
+    # Tables are merged and staged as independent jobs from a few driver threads.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = dict(zip(S.TABLE_NAMES, pool.map(merge, S.TABLE_NAMES)))
+    parts = {n: r[0] for n, r in results.items()}
+    removed = {n: r[1] for n, r in results.items()}
+    added = {n: r[2] for n, r in results.items()}
     wh.commit(parts, load_id)
     d = _count_by_table(removed, "deleted")
     i = _count_by_table(added, "inserted")
@@ -333,10 +336,12 @@ def replace_game_facts(spark: SparkSession, folder: str, root: str | None = None
     load_id = new_load_id()
     scope = batch["fact_games"].select("game_id").distinct()
     parts = {n: dict(cur_parts[n]) for n in S.TABLE_NAMES}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = dict(zip(S.GAME_FACTS, pool.map(
+            lambda n: _replace_fact(wh, n, cur_parts[n], batch[n], scope, load_id), S.GAME_FACTS)))
     removed, added = {}, {}
-    for name in S.GAME_FACTS:
-        parts[name], removed[name], added[name] = _replace_fact(
-            wh, name, cur_parts[name], batch[name], scope, load_id)
+    for name, (p, r, a) in results.items():
+        parts[name], removed[name], added[name] = p, r, a
     wh.commit(parts, load_id)
     rep = (wh.row_counts(load_id).join(_count_by_table(removed, "deleted"), "table_name", "left")
            .join(_count_by_table(added, "inserted"), "table_name", "left")
