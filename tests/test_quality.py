@@ -88,3 +88,41 @@ def test_report_summary_and_gate(spark):
     assert Q.quality_gate(report).collect()[0].exit_status == 1
     warn_only = report.where(F.col("check_order") != 1)
     assert Q.quality_gate(warn_only).collect()[0].exit_status == 0
+
+
+def test_orphans_fire_and_stay_quiet(spark):
+    stats = spark.createDataFrame([("g1", 7, 1, 5, 1, 1), ("g1", 8, 1, -1, None, 2), ("g9", 7, 2, 1, 1, 1)],
+                                  "game_id string, player_id bigint, team_id bigint, points bigint, "
+                                  "rebounds_total bigint, assists bigint")
+    t = {
+        "fact_player_game_stats": stats,
+        "dim_players": spark.createDataFrame([(7,)], "player_id bigint"),
+        "fact_team_game_stats": spark.createDataFrame([("g1", 1, True, 5), ("g9", 2, False, 3)],
+                                                      "game_id string, team_id bigint, is_home_team boolean, points bigint"),
+        "fact_games": _games(spark, [("g1", 1, 2, 0, 5, 4, None), ("g2", 1, 2, 3, None, 4, None)]),
+        "dim_arenas": spark.createDataFrame([(0,)], "arena_id bigint"),
+    }
+    assert rows(Q.player_stats_player_fk(t)) == [(8,)]
+    assert rows(Q.team_stats_game_fk(t)) == [("g9",)]
+    assert rows(Q.games_arena_fk(t)) == [("g2", 3)]
+    assert rows(Q.missing_scores(t)) == [("g2", None, 4)]
+    assert rows(Q.negative_stats(t)) == [("g1", 8, -1, None, 2)]
+    clean = dict(t, dim_players=spark.createDataFrame([(7,), (8,)], "player_id bigint"),
+                 dim_arenas=spark.createDataFrame([(0,), (3,)], "arena_id bigint"))
+    assert Q.player_stats_player_fk(clean).count() == 0
+    assert Q.games_arena_fk(clean).count() == 0
+
+
+def test_score_vs_team_stats_by_side_flag(spark):
+    games = _games(spark, [("g1", 1, 2, 0, 100, 90, None), ("g2", 1, 2, 0, 80, 70, None),
+                           ("g3", 1, 2, 0, None, 70, None), ("g4", 1, 2, 0, 50, 40, None)])
+    ts = spark.createDataFrame([
+        ("g1", 1, True, 100), ("g1", 2, False, 91),
+        ("g2", 1, True, 80), ("g2", 2, False, 70),
+        ("g3", 1, True, 1), ("g3", 2, False, 70),
+        ("g4", 1, True, 49),
+    ], "game_id string, team_id bigint, is_home_team boolean, points bigint")
+    t = {"fact_games": games, "fact_team_game_stats": ts}
+    assert rows(Q.score_vs_team_stats(t)) == [("g1", 100, 90, 100, 91)]
+    dupes = {"fact_games": games.unionByName(games), "fact_team_game_stats": ts.unionByName(ts)}
+    assert rows(Q.score_vs_team_stats(dupes)) == [("g1", 100, 90, 100, 91)]
