@@ -201,13 +201,14 @@ class Feeds:
 
     @property
     def pbp(self) -> DataFrame:
-        return self._memo(
-            "pbp",
-            lambda: reduce(
-                lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                [scan_parquet_file(self.spark, p) for p in self.paths.pbp],
-            ),
-        )
+        """All play-by-play paths in one scan (per-schema groups only if files disagree)."""
+        def build():
+            paths = list(self.paths.pbp)
+            if len(paths) == 1:
+                return scan_parquet_file(self.spark, paths[0])
+            return stack_files(self.spark, paths)
+
+        return self._memo("pbp", build)
 
 
 def read_sources(spark: SparkSession, feeds: Feeds) -> DataFrame:

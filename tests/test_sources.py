@@ -52,3 +52,19 @@ def test_box_files_with_differing_player_types(spark):
     assert rows["g1"].source_file == "boxscore.parquet" and rows["g1"].row_index == 0
     assert rows["g1"].home_players_json == '[{"personId":1,"starter":"1"}]'
     assert rows["g2"].away_players_json == '[{"personId": 3'
+
+
+def test_play_by_play_from_several_files_in_one_scan(spark, small):
+    d = tempfile.mkdtemp(prefix="pbp-")
+    table = pq.read_table(f"{small}/pbp.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(d, "pbp-a.parquet"))
+    pq.write_table(table.slice(half), os.path.join(d, "pbp-b.parquet"))
+    paths = feeds.FeedPaths.in_folder(small)
+    split = feeds.FeedPaths(paths.players, paths.schedule, paths.boxscore,
+                            (os.path.join(d, "pbp-a.parquet"), os.path.join(d, "pbp-b.parquet")))
+    df = feeds.Feeds(spark, split).pbp
+    assert df.count() == table.num_rows
+    firsts = {r._file: r._row for r in df.groupBy("_file").agg({"_row": "min"})
+              .withColumnRenamed("min(_row)", "_row").collect()}
+    assert firsts == {"pbp-a.parquet": 0, "pbp-b.parquet": 0}
