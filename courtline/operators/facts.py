@@ -16,14 +16,12 @@ from courtline.functions.columns import (
     sql_minutes,
     sql_variant,
     all_true,
-    converted,
     date_from_text,
     date_key,
     instant,
     minutes_whole,
     truthy_id,
     wall_clock,
-    whole_number,
 )
 from courtline.operators.dimensions import ARENA_KEY
 from courtline.operators.ordering import hidden, order_struct
@@ -32,7 +30,6 @@ from courtline.schema import (
     FACT_GAMES,
     FACT_PLAY_BY_PLAY,
     FACT_PLAYER_GAME_STATS,
-    FACT_PLAYER_ROSTER,
     FACT_TEAM_GAME_STATS,
     ORDER_COL,
     TYPE_OK_COL,
@@ -369,5 +366,5 @@ __all__ = [
     "build_fact_player_roster", "build_fact_games", "build_fact_team_game_stats",
     "build_fact_player_game_stats", "build_fact_player_game_stats_json",
     "build_fact_play_by_play", "build_fact_game_leaders", "build_fact_game_leaders_json",
-    "games_with_arena", "converted", "empty_like",
+    "games_with_arena", "empty_like",
 ]

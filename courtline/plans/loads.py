@@ -16,7 +16,7 @@ from courtline.operators import merge as M
 from courtline.operators.dimensions import build_dim_arenas
 from courtline.operators.firstwins import first_wins, public, quarantine
 from courtline.operators.quality import quality_report
-from courtline.plans.star import PersistedTables, build_tables, built_public
+from courtline.plans.star import PersistedTables, build_tables
 from courtline.plans.warehouse import BLOCK_COL, Warehouse, _all_tables, game_block, new_load_id
 from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds

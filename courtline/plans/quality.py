@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtline.operators import quality as Q
 from courtline.plans.star import PersistedTables, built_public
@@ -117,8 +116,6 @@ def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None
     Q.enforce_gate(report)
 
 
-__all__ = [n for n in dir() if n.startswith("dq_")] + ["quality_gate_job", "F"]
-
 
 # Reference SQL (DuckDB dialect) over the raw feeds for checks that need no row order.
 

@@ -56,3 +56,16 @@ def test_query_matches_sql(spark, request, which, name, query, sql):
     got = sorted((tuple(_norm(v) for v in r) for r in query(spark, folder).collect()), key=_key)
     want = sorted(duck(folder, sql), key=_key)
     assert got == want
+
+
+def test_top_scorers_matches_sql_over_loaded_tables(spark, medium):
+    from courtline.plans import analytics
+
+    t = analytics.warehouse(spark, medium)
+    con = duckdb.connect()
+    for name in ("fact_player_game_stats", "dim_players"):
+        frame = t[name].toPandas()
+        con.register(name, frame)
+    want = [tuple(_norm(v) for v in r) for r in con.execute(analytics.TOP_SCORERS_SQL).fetchall()]
+    got = [tuple(_norm(v) for v in r) for r in analytics.top_scorers_of(t).collect()]
+    assert got == want
