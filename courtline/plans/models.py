@@ -28,7 +28,16 @@ REGULATION_PERIOD_SECONDS = 720.0
 
 
 def _fit_score(train: DataFrame, score: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Fit a regularised logistic regression on ``train`` and add ``p`` to ``score``."""
+    """Fit a regularised logistic regression on ``train`` and add ``p`` to ``score``.
+
+    With nothing to learn from (no training rows, or a single class), every
+    scored row gets the training rate, or 0.5 without any training rows.
+    """
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("rate"),
+                      F.countDistinct(label).alias("classes")).first()
+    if stats["n"] == 0 or stats["classes"] < 2:
+        rate = 0.5 if stats["n"] == 0 else float(stats["rate"])
+        return score.withColumn("p", F.lit(rate))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=1e-4,

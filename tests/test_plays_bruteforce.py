@@ -112,3 +112,24 @@ def test_team_four_factors_bruteforce(spark, odd):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, nan_ok=True), k
+
+
+def test_models_beat_base_rate(spark, medium):
+    import pyspark.sql.functions as F
+
+    from courtline.plans import models
+
+    a = plays.actions(spark, medium)
+    shots = a.where(F.col("is_field_goal") & F.col("shot_result").isNotNull())
+    label = (F.col("shot_result") == "Made").cast("double")
+    base = shots.where(F.to_date("time_actual") < F.lit("2025-02-01")).agg(F.avg(label)).first()[0]
+    scored = models.shot_make_model_of(a).join(
+        shots.select("game_id", "action_number", label.alias("y")), ["game_id", "action_number"])
+
+    def logloss(p):
+        return -(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))
+
+    r = scored.agg(F.avg(logloss(F.col("p_make"))).alias("m"), F.avg(logloss(F.lit(base))).alias("b")).first()
+    assert r.m < r.b
+    empty = models._fit_score(scored.limit(0), scored, ["p_make"], "y")
+    assert {x.p for x in empty.select("p").distinct().collect()} == {0.5}
