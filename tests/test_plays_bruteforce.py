@@ -133,3 +133,30 @@ def test_models_beat_base_rate(spark, medium):
     assert r.m < r.b
     empty = models._fit_score(scored.limit(0), scored, ["p_make"], "y")
     assert {x.p for x in empty.select("p").distinct().collect()} == {0.5}
+
+
+def test_win_probability_beats_base_rate_and_late_threshold(spark, medium):
+    import pyspark.sql.functions as F
+
+    from courtline.functions.columns import clock_seconds
+    from courtline.plans import models
+    from courtline.sources.feeds import Feeds
+
+    a = plays.actions(spark, medium)
+    sched = Feeds.in_folder(spark, medium).schedule.select(
+        F.col("gameId").alias("game_id"), F.substring("gameDateEst", 1, 10).alias("d"), "gameStatus",
+        (F.col("homeTeam_score") > F.col("awayTeam_score")).cast("double").alias("y"),
+        (F.col("homeTeam_score") != F.col("awayTeam_score")).alias("decided")).distinct()
+    base = sched.where((F.col("gameStatus") == 3) & F.col("decided") & (F.col("d") < "2025-02-01")) \
+        .agg(F.avg("y")).first()[0]
+    scored = (models.win_probability_model_of(a, Feeds.in_folder(spark, medium).schedule)
+              .join(sched, "game_id").join(a.select("game_id", "action_number", "period", "clock"),
+                                           ["game_id", "action_number"]))
+
+    def logloss(p):
+        return -(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))
+
+    r = scored.agg(F.avg(logloss(F.col("p_home_win"))).alias("m"), F.avg(logloss(F.lit(base))).alias("b")).first()
+    assert r.m < r.b
+    late = (F.col("period") > 4) | ((F.col("period") == 4) & (clock_seconds(F.col("clock")) <= 120))
+    assert scored.where(late).agg(F.avg(logloss(F.col("p_home_win")))).first()[0] < 0.45
