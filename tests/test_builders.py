@@ -183,3 +183,29 @@ def test_first_wins_quarantine_reasons(spark):
     assert rows(public(won, S.FACT_PLAYER_ROSTER).select("player_id", "jersey_num")) == [(1, "00")]
     q = rows(quarantine(built, S.FACT_PLAYER_ROSTER, won).select("reason"), ["reason"])
     assert q == [("duplicate_key",), ("not_null",)]
+
+
+def test_rest_days_same_day_and_gaps(spark):
+    from courtline.plans.teams import team_rest_days_of
+
+    sched = feed(spark, "gameId string, gameDateEst string, gameSequence bigint, "
+                        "homeTeam_teamId bigint, awayTeam_teamId bigint", [
+        ("g3", "2025-01-01T00:00:00Z", 2, 1, 3),
+        ("g1", "2025-01-01T00:00:00Z", 1, 1, 2),
+        ("g4", "2025-01-02T00:00:00Z", 1, 2, 1),
+        ("g5", "2025-01-06T00:00:00Z", 1, 1, 2),
+        ("g5", "2025-01-06T00:00:00Z", 1, 1, 2),
+    ])
+    out = {(r.team_id, r.game_id): (r.prev_game_date, r.rest_days, r.back_to_back)
+           for r in team_rest_days_of(sched).collect()}
+    d = dt.date
+    assert out == {
+        (1, "g1"): (None, None, False),
+        (1, "g3"): (d(2025, 1, 1), 0, False),
+        (1, "g4"): (d(2025, 1, 1), 1, True),
+        (1, "g5"): (d(2025, 1, 2), 4, False),
+        (2, "g1"): (None, None, False),
+        (2, "g4"): (d(2025, 1, 1), 1, True),
+        (2, "g5"): (d(2025, 1, 2), 4, False),
+        (3, "g3"): (None, None, False),
+    }
