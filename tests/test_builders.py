@@ -209,3 +209,27 @@ def test_rest_days_same_day_and_gaps(spark):
         (2, "g5"): (d(2025, 1, 2), 4, False),
         (3, "g3"): (None, None, False),
     }
+
+
+def test_clutch_scoring_margin_before_the_shot(spark):
+    from courtline.plans.plays import clutch_scoring_of
+
+    acts = spark.createDataFrame([
+        # made 3 by home with 10 s left: 100-98 after, 97-98 before -> margin 1, counts
+        ("g", 1, 4, "00:10.0", 1, 7, "3pt", "Made", 100, 98),
+        # made 2 by away at 4:59: 100-100 after, 100-98 before -> margin 2, counts
+        ("g", 2, 4, "04:59", 2, 8, "2pt", "Made", 100, 100),
+        # made free throw by home at 5:01 left: too early
+        ("g", 3, 4, "05:01", 1, 7, "freethrow", "Made", 101, 100),
+        # made 2 in the third period: not late enough
+        ("g", 4, 3, "00:05", 1, 7, "2pt", "Made", 60, 40),
+        # margin 10 before: not close
+        ("g", 5, 5, "01:00", 1, 9, "2pt", "Made", 120, 108),
+        # missed, and a team-less action
+        ("g", 6, 4, "00:30", 1, 7, "3pt", "Missed", 100, 98),
+        ("g", 7, 4, "00:30", None, 7, "2pt", "Made", 102, 98),
+    ], "game_id string, action_number bigint, period bigint, clock string, team_id bigint, "
+       "player_id bigint, action_type string, shot_result string, score_home bigint, score_away bigint")
+    sched = feed(spark, "gameId string, homeTeam_teamId bigint", [("g", 1)])
+    out = {r.player_id: (r.clutch_points, r.clutch_makes) for r in clutch_scoring_of(acts, sched).collect()}
+    assert out == {7: (3, 1), 8: (2, 1)}
