@@ -233,3 +233,22 @@ def test_clutch_scoring_margin_before_the_shot(spark):
     sched = feed(spark, "gameId string, homeTeam_teamId bigint", [("g", 1)])
     out = {r.player_id: (r.clutch_points, r.clutch_makes) for r in clutch_scoring_of(acts, sched).collect()}
     assert out == {7: (3, 1), 8: (2, 1)}
+
+
+def test_shot_zones_and_grid_bins(spark):
+    from courtline.plans.plays import shot_chart_grid_of, shot_zone_splits_of
+
+    acts = spark.createDataFrame([
+        (1, 7, True, "3pt", "Made", 3.0, 100.0, 100.0),
+        (1, 7, True, "2pt", "Made", None, 0.0, 0.0),
+        (1, 7, True, "2pt", "Missed", 3.99, 9.99, 10.0),
+        (1, 7, True, "2pt", "Made", 4.0, 50.0, 50.0),
+        (1, 7, True, "2pt", "Made", 14.0, 101.0, 50.0),
+        (1, 0, True, "2pt", "Made", 1.0, 50.0, 50.0),
+        (1, 7, False, "freethrow", "Made", None, 50.0, 50.0),
+    ], "team_id bigint, player_id bigint, is_field_goal boolean, action_type string, "
+       "shot_result string, shot_distance double, x_coord double, y_coord double")
+    zones = {r.zone: (r.attempts, r.makes) for r in shot_zone_splits_of(acts).where("player_id = 7").collect()}
+    assert zones == {"three": (1, 1), "unknown": (1, 1), "rim": (1, 0), "short": (1, 1), "mid": (1, 1)}
+    grid = {(r.x_bin, r.y_bin): (r.attempts, r.makes, r.points) for r in shot_chart_grid_of(acts).collect()}
+    assert grid == {(9, 9): (1, 1, 3), (0, 0): (1, 1, 2), (0, 1): (1, 0, 0), (5, 5): (2, 2, 4)}
