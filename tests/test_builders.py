@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from courtline.operators import dimensions as D
 from courtline.operators import facts as X
 from courtline.operators.firstwins import first_wins, public, quarantine
@@ -252,3 +254,21 @@ def test_shot_zones_and_grid_bins(spark):
     assert zones == {"three": (1, 1), "unknown": (1, 1), "rim": (1, 0), "short": (1, 1), "mid": (1, 1)}
     grid = {(r.x_bin, r.y_bin): (r.attempts, r.makes, r.points) for r in shot_chart_grid_of(acts).collect()}
     assert grid == {(9, 9): (1, 1, 3), (0, 0): (1, 1, 2), (0, 1): (1, 0, 0), (5, 5): (2, 2, 4)}
+
+
+def test_team_pace_opponent_and_empty_possessions(spark):
+    from courtline.plans.teams import team_pace_of
+
+    ts = spark.createDataFrame([
+        ("g1", 1, 100, 80, 20, 10, 12), ("g1", 2, 90, 85, 10, 12, 15),
+        ("g2", 1, 50, 40, 10, 5, 5),
+        ("g3", 1, 0, 0, 0, 2, 0), ("g3", 2, 10, 10, 0, 0, 0),
+    ], "game_id string, team_id bigint, points bigint, field_goals_attempted bigint, "
+       "free_throws_attempted bigint, rebounds_offensive bigint, turnovers bigint")
+    out = {(r.game_id, r.team_id): r for r in team_pace_of({"fact_team_game_stats": ts}).collect()}
+    r = out[("g1", 1)]
+    assert r.possessions == pytest.approx(80 + 0.44 * 20 - 10 + 12)
+    assert r.offensive_rating == pytest.approx(100 * 100 / r.possessions)
+    assert r.defensive_rating == pytest.approx(100 * 90 / r.possessions)
+    assert out[("g2", 1)].defensive_rating is None and out[("g2", 1)].offensive_rating is not None
+    assert out[("g3", 1)].offensive_rating is None and out[("g3", 1)].defensive_rating is None
