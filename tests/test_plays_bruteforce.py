@@ -160,3 +160,24 @@ def test_win_probability_beats_base_rate_and_late_threshold(spark, medium):
     assert r.m < r.b
     late = (F.col("period") > 4) | ((F.col("period") == 4) & (clock_seconds(F.col("clock")) <= 120))
     assert scored.where(late).agg(F.avg(logloss(F.col("p_home_win")))).first()[0] < 0.45
+
+
+def test_rolling_player_form_bruteforce(spark, odd):
+    from courtline.plans import analytics, players
+
+    t = analytics.warehouse(spark, odd)
+    stats = t["fact_player_game_stats"].select("player_id", "game_id", "points").toPandas()
+    games = t["fact_games"].select("game_id", "game_datetime_utc").toPandas().drop_duplicates("game_id")
+    m = stats[stats.points.notna()].merge(games, on="game_id")
+    want = {}
+    for pid, g in m.groupby("player_id"):
+        g = g.sort_values(["game_datetime_utc", "game_id"])
+        pts = g.points.tolist()
+        for i, gid in enumerate(g.game_id.tolist()):
+            window = pts[max(0, i - 4): i + 1]
+            want[(pid, gid)] = (sum(window) / len(window), len(window))
+    got = {(r.player_id, r.game_id): (r.rolling_points_5, r.games_in_window)
+           for r in players.rolling_player_form_of(t).collect()}
+    assert got.keys() == want.keys()
+    for k, (avg, n) in want.items():
+        assert got[k][1] == n and got[k][0] == pytest.approx(avg)
