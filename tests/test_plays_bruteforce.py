@@ -181,3 +181,27 @@ def test_rolling_player_form_bruteforce(spark, odd):
     assert got.keys() == want.keys()
     for k, (avg, n) in want.items():
         assert got[k][1] == n and got[k][0] == pytest.approx(avg)
+
+
+def test_player_box_aggregates_bruteforce(spark, odd):
+    from courtline.plans import analytics, players
+
+    t = analytics.warehouse(spark, odd)
+    s = t["fact_player_game_stats"].toPandas()
+    dd = {}
+    for pid, g in s.groupby("player_id"):
+        tally = sum((g[c].fillna(-1) >= 10).astype(int)
+                    for c in ["points", "rebounds_total", "assists", "steals", "blocks"])
+        dd[pid] = (len(g), int((tally >= 2).sum()), int((tally >= 3).sum()))
+    got = {r.player_id: (r.games, r.double_doubles, r.triple_doubles)
+           for r in players.player_double_doubles_of(t).collect()}
+    assert got == dd
+    ts = {}
+    for pid, g in s.groupby("player_id"):
+        pts, fga, fta = g.points.sum(), g.field_goals_attempted.sum(), g.free_throws_attempted.sum()
+        den = 2 * (fga + 0.44 * fta)
+        ts[pid] = (int(pts), int(fga), pts / den if den else None)
+    got = {r.player_id: (r.points, r.fga, r.ts_pct) for r in players.player_true_shooting_of(t).collect()}
+    assert got.keys() == ts.keys()
+    for k, (p, f, v) in ts.items():
+        assert got[k][:2] == (p, f) and got[k][2] == pytest.approx(v)
