@@ -104,7 +104,9 @@ def pack(
             "sequence": sequence, "offset": [o for _, o in places] + [0] * (len(whole) + len(none)),
         })
 
-    return narrow.groupBy("grp").applyInPandas(run, "doc_id long, part int, start long, tokens int, sequence string, offset int")
+    # a fixed number of partitions: the rows are few bytes but much work, and must not be merged into one task
+    dealt = narrow.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "grp")
+    return dealt.groupBy("grp").applyInPandas(run, "doc_id long, part int, start long, tokens int, sequence string, offset int")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
