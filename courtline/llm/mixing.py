@@ -75,7 +75,7 @@ def mix(docs: DataFrame, targets: dict[str, float] | None = None, temperature: f
     plan = plan_slots(counts.select("source", share.alias("share")), resolution)
 
     # Documents are numbered within small parts of a source, so that none is sorted by one task.
-    parts = 1 + docs.count() // 20_000
+    parts = 1 + docs.count() // 4096
     dealt = docs.withColumn("_deal", F.xxhash64("doc_id")).withColumn("_part", F.pmod("_deal", F.lit(parts)))
     before = dealt.groupBy("source", "_part").count().selectExpr(
         "source _source", "_part _of", "sum(count) over (partition by source order by _part) - count _before"
