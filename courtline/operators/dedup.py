@@ -14,11 +14,10 @@ def latest_per_action(pbp_fact: DataFrame) -> DataFrame:
     The latest position and the delivery count per action come from an
     aggregate over narrow (key, position) rows with a map-side partial step,
     so an action re-sent millions of times is reduced before the shuffle;
-    the winning rows are then picked by a shuffled hash join on the
-    position, unique per row and so free of key skew.
+    the winning rows are then picked by a join on the position, unique per row and so free of key skew.
     """
     won = (pbp_fact.groupBy("game_id", "action_number")
            .agg(F.max(ORDER_COL).alias(ORDER_COL), F.count(F.lit(1)).alias("versions"))
            .select(ORDER_COL, "versions"))
-    return (pbp_fact.join(won.hint("shuffle_hash"), ORDER_COL)
+    return (pbp_fact.join(won, ORDER_COL)
             .select(*FACT_PLAY_BY_PLAY.column_names, F.col("versions").cast("bigint")))

@@ -39,14 +39,13 @@ def first_wins(built: DataFrame, contract: TableContract) -> DataFrame:
     Two steps: the winning position per key is found from narrow
     (key, position) rows by an aggregate with a map-side partial step, so a
     key with millions of copies never lands whole in one task and only narrow
-    rows are sorted; the winners are then picked from the full rows by a
-    shuffled hash semi join on the position, which is unique per row and
-    therefore free of key skew.
+    rows are sorted; the winners are then picked from the full rows by a join
+    on the position, which is unique per row and therefore free of key skew.
     """
     rows = passing_rows(built, contract)
     won = (rows.groupBy(*contract.key).agg(F.min(ORDER_COL).alias(ORDER_COL))
            .select(ORDER_COL))
-    return rows.join(won.hint("shuffle_hash"), ORDER_COL, "left_semi").select(
+    return rows.join(won, ORDER_COL).select(
         *contract.column_names, ORDER_COL, TYPE_OK_COL)
 
 
@@ -64,7 +63,7 @@ def quarantine(built: DataFrame, contract: TableContract, winners: DataFrame) ->
         .withColumn("reason", F.lit("duplicate_key"))
     )
     cols = [F.lit(contract.name).alias("table_name"), "reason",
-            F.to_json(F.struct(*contract.column_names)).alias("row_json"),
+            F.to_json(F.struct(*contract.column_names), {"ignoreNullFields": "false"}).alias("row_json"),
             F.col(ORDER_COL).alias("source_position")]
     return broken.select(*cols).unionByName(dupes.select(*cols))
 

@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -276,6 +277,49 @@ def quality_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def stat_outliers(stats: DataFrame, threshold: float, names: tuple[str, ...] = ("points", "rebounds_total", "assists")) -> DataFrame:
+    """One row for each value of ``names`` more than ``threshold`` standard deviations from its mean."""
+    long = stats.select("game_id", "player_id", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("statistic"), F.col(n).alias("value")) for n in names]))).where("value is not null")
+    usual = long.groupBy("statistic").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))
+    return long.join(F.broadcast(usual), "statistic").where(  # one row for each statistic
+        (F.col("stddev") > 0) & (F.abs(F.col("value") - F.col("mean")) > threshold * F.col("stddev"))
+    ).select("game_id", "player_id", "statistic", "value", "mean", "stddev")
+
+
+#: Parent table and its key for each column that refers to one.
+PARENTS = {
+    "player_id": ("dim_players", "player_id"), "team_id": ("dim_teams", "team_id"), "game_id": ("fact_games", "game_id"),
+    "home_team_id": ("dim_teams", "team_id"), "away_team_id": ("dim_teams", "team_id"),
+    "game_date_id": ("dim_dates", "date_id"), "arena_id": ("dim_arenas", "arena_id"),
+}
+FOREIGN_KEYS = {
+    "fact_player_roster": ("player_id", "team_id"),
+    "fact_games": ("game_date_id", "arena_id", "home_team_id", "away_team_id"),
+    "fact_team_game_stats": ("game_id", "team_id"),
+    "fact_player_game_stats": ("game_id", "team_id", "player_id"),
+    "fact_play_by_play": ("game_id", "team_id", "player_id"),
+    "fact_game_leaders": ("game_id", "team_id", "player_id"),
+}
+
+
+def orphans(t: Tables) -> DataFrame:
+    """For each foreign key, its non-null values without a parent and the rows that hold them.
+
+    Child rows are counted by value before the join, so a frequent value
+    reaches it as one row.
+    """
+    parts = []
+    for child, columns in FOREIGN_KEYS.items():
+        for column in columns:
+            parent, key = PARENTS[column]
+            values = t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).count()
+            lost = values.join(t[parent].select(F.col(key).alias("_value")), "_value", "left_anti")
+            parts.append(lost.agg(F.count(F.lit(1)).alias("orphan_keys"), F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows")).select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "orphan_keys", "orphan_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quality_gate(report: DataFrame) -> DataFrame:
     """exit_status 1 when any check failed with ERROR, else 0; warnings never block."""
     return report.agg(

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from courtline import schema as S
 from courtline.operators import merge as M
-from courtline.operators.dimensions import build_dim_arenas
+from courtline.operators.dimensions import build_dim_arenas, first_row_per_key
+from courtline.operators.facts import build_fact_player_roster
 from courtline.operators.firstwins import first_wins, public, quarantine
 from courtline.operators.quality import quality_report
 from courtline.plans.star import PersistedTables, build_tables
 from courtline.plans.warehouse import BLOCK_COL, Warehouse, _all_tables, game_block, new_load_id
 from courtline.session import configure, scratch_path
-from courtline.sources.feeds import Feeds
+from courtline.sources.feeds import FILE_COL, ROW_COL, Feeds, existing_files
 
 
 class LoadRejected(RuntimeError):
@@ -38,10 +39,9 @@ def _count_by_table(frames: dict[str, DataFrame], col: str) -> DataFrame:
 def input_fingerprint(spark: SparkSession, feeds: Feeds) -> str:
     """Hash of the input files' names, sizes and modification times."""
     p = feeds.paths
-    paths = [p.players, p.schedule, *p.boxscore, *p.pbp]
-    if p.schedule_update:
-        paths.append(p.schedule_update)
-    listing = (spark.read.format("binaryFile").load(paths)
+    paths = [p.players, p.schedule, *p.boxscore, *p.pbp, *([p.schedule_update] if p.schedule_update else [])]
+    files = [f for fs in existing_files(spark, paths).values() for f in fs]
+    listing = (spark.read.format("binaryFile").load(files)
                .select("path", "length", "modificationTime").collect())
     text = "|".join(sorted(f"{r.path},{r.length},{r.modificationTime}" for r in listing))
     return hashlib.sha256(text.encode()).hexdigest()
@@ -250,28 +250,36 @@ def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
     return contract_report(build_tables(Feeds.in_folder(spark, folder)))
 
 
-def upsert_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, fail_on_reject: bool = False,
-                run_checks: bool = True) -> DataFrame:
-    """Check every contract before any write; if all hold, upsert and replace facts."""
+def check_batch(batch: dict[str, DataFrame]) -> None:
+    """Reject a batch of which a table breaks its contract."""
+    total = contract_report(batch).agg(F.sum("violations")).first()[0] or 0
+    if total:
+        raise LoadRejected(f"batch rejected: {total} contract violation(s)")
+
+
+def upsert_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks: bool = True) -> DataFrame:
+    """Upsert the feeds: quarantine what breaks the row rules, check the rest, then merge it.
+
+    Nothing is written but the quarantine until every contract holds.
+    """
     configure(spark)
-    built = build_tables(feeds)
-    checks = contract_report(built).groupBy("table_name").agg(F.sum("violations").alias("violations"))
-    total = checks.agg(F.sum("violations")).first()[0] or 0
-    built_counts = _count_by_table({n: built[n] for n in S.TABLE_NAMES}, "rows_built")
-    if total > 0:
-        rep = wh.row_counts().join(built_counts, "table_name", "left").join(checks, "table_name", "left")
-        out = _all_tables(spark, rep.withColumn("rows_written", F.lit(0)),
-                          {"rows_built": 0, "violations": 0, "rows_written": 0, "row_count": 0})
-        if fail_on_reject:
-            out.show(10, truncate=False)
-            raise LoadRejected(f"batch rejected: {total} contract violation(s)")
-        return out
-    incoming = {n: public(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES}
-    applied = apply_batch(spark, wh, incoming)
+    built = PersistedTables(build_tables(feeds))
+    clean = PersistedTables({n: first_wins(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES})
+    told = (contract_report(built).groupBy("table_name").agg(F.sum("violations").alias("violations"))
+              .join(_count_by_table(built, "rows_built"), "table_name", "left")
+              .join(_count_by_table(clean, "rows_written"), "table_name", "left"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        checked = pool.submit(check_batch, clean)
+        counts = told.collect()
+        checked.result()
+    wh.write_quarantine(_union([quarantine(built[n], S.BY_NAME[n], clean[n]) for n in S.TABLE_NAMES]), new_load_id())
+    apply_batch(spark, wh, {n: public(clean[n], S.BY_NAME[n]) for n in S.TABLE_NAMES})
+    built.release()
+    clean.release()
     if run_checks:
-        quality_report(incoming).write.parquet(f"{wh.root}/reports/v={new_load_id()}")
-    rep = applied.join(built_counts, "table_name", "left").join(checks, "table_name", "left")
-    return _all_tables(spark, rep.withColumn("rows_written", F.col("inserted")),
+        quality_report(wh.tables()).write.parquet(f"{wh.root}/reports/v={new_load_id()}")
+    told = spark.createDataFrame(counts, told.schema)
+    return _all_tables(spark, wh.row_counts().join(told, "table_name", "left"),
                        {"rows_built": 0, "violations": 0, "rows_written": 0, "row_count": 0})
 
 
@@ -378,12 +386,11 @@ def upsert_dimension(spark: SparkSession, folder: str, root: str | None = None)
 
 def upsert_roster(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the later half of the roster feed into a roster built from the first half."""
-    from courtline.operators.dimensions import first_row_per_key
-    from courtline.operators.facts import build_fact_player_roster
-    from courtline.sources.feeds import ROW_COL
-
     configure(spark)
     players = Feeds.in_folder(spark, folder).players
+    # A row's place in the whole feed: rows of earlier files, then its place in its own.
+    files = players.groupBy(FILE_COL).count().selectExpr(FILE_COL, f"sum(count) over (order by {FILE_COL}) - count _before")
+    players = players.join(files, FILE_COL).withColumn("_place", F.col("_before") + F.col(ROW_COL))
     half = players.count() // 2
     c = S.FACT_PLAYER_ROSTER
     key = list(c.key)
@@ -391,8 +398,8 @@ def upsert_roster(spark: SparkSession, folder: str, root: str | None = None) ->
     def roster(rows: DataFrame) -> DataFrame:
         return public(first_row_per_key(build_fact_player_roster(rows), key, c.column_names), c)
 
-    cur = roster(players.where(F.col(ROW_COL) < half))
-    inc = roster(players.where(F.col(ROW_COL) >= half))
+    cur = roster(players.where(F.col("_place") < half))
+    inc = roster(players.where(F.col("_place") >= half))
     change = M.replace_by_key(cur, inc, key)
     path = f"{root or scratch_path(spark, 'roster')}/fact_player_roster"
     change.table.write.mode("errorifexists").parquet(path)
@@ -409,8 +416,7 @@ def idempotency_audit(spark: SparkSession, folder: str, root: str | None = None)
     wh = _fresh(spark, "warehouse", root)
     load_first_wins(spark, feeds, wh, run_checks=False)
     first_id = wh.manifest_ids()[-1]
-    batch = first_wins_batch(build_tables(feeds))
-    apply_batch(spark, wh, batch)
+    upsert_load(spark, feeds, wh, run_checks=False)
     second_id = wh.manifest_ids()[-1]
     a, b = wh.tables(first_id), wh.tables(second_id)
     rows = []

@@ -50,8 +50,16 @@ def _fit_score(train: DataFrame, score: DataFrame, features: list[str], label: s
 # ------------------------------------------------------------------ shots
 
 def _shot_features(a: DataFrame) -> DataFrame:
+    """Each shot with its place, kind and the state of the game before it.
+
+    An action's own score already counts the shot, so the score is taken from
+    the action before.
+    """
+    w = Window.partitionBy("game_id").orderBy("action_number")
+    before = F.lag(F.col("score_home") - F.col("score_away")).over(w)
+    a = a.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("is_field_goal") & F.col("shot_result").isNotNull())
     d = F.coalesce(F.col("shot_distance"), F.lit(0.0))
-    diff = F.col("score_home") - F.col("score_away")
+    diff = F.col("_before")
     own_diff = F.when(F.col("location") == "h", diff).otherwise(-diff)
     return a.select(
         "game_id", "action_number",
@@ -78,7 +86,7 @@ SHOT_FEATURES = ["dist", "dist2", "dist_sqrt", "dist_missing", "is3", "x", "y",
 
 def shot_make_model_of(a: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """Probability that each later shot goes in, learned from earlier shots."""
-    shots = _shot_features(a.where(F.col("is_field_goal") & F.col("shot_result").isNotNull()))
+    shots = _shot_features(a)
     cut = F.lit(split)
     train = shots.where(F.col("shot_date") < cut)
     later = shots.where(~(F.col("shot_date") < cut) | F.col("shot_date").isNull())
@@ -139,8 +147,8 @@ def player_points_forecast_of(t, schedule: DataFrame, recent: int = 10) -> DataF
     """Expected points of each player in each upcoming (scheduled) game of their team.
 
     A player's form is the average of their last ``recent`` scoring lines
-    (window per player, bounded by a career); their team is the one of their
-    latest box score.  The forecast scales form by the opponent's points
+    (window per player, bounded by a career).  Only active players are
+    forecast, for the team of their latest roster entry.  The forecast scales form by the opponent's points
     allowed relative to the league average.
     """
     games = t["fact_games"].select("game_id", "game_datetime_utc", "home_team_id", "away_team_id")
@@ -149,8 +157,11 @@ def player_points_forecast_of(t, schedule: DataFrame, recent: int = 10) -> DataF
     w = Window.partitionBy("player_id").orderBy(F.desc("game_datetime_utc"), F.desc("game_id"))
     ranked = lines.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= recent)
     form = ranked.groupBy("player_id").agg(
-        F.avg("points").alias("form"), F.count(F.lit(1)).alias("games_used"),
-        F.max_by("team_id", F.struct("game_datetime_utc", "game_id")).alias("team_id"))
+        F.avg("points").alias("form"), F.count(F.lit(1)).alias("games_used"))
+    current = t["fact_player_roster"].where("team_id <> 0").groupBy("player_id").agg(
+        F.max_by(F.struct("team_id", "roster_status"), F.struct("season", "roster_status", "team_id")).alias("now")
+    ).where("now.roster_status = 1").select("player_id", "now.team_id")
+    form = form.join(current, "player_id")
     # Points each team allows per game, against the league's average.
     team_pts = t["fact_team_game_stats"].select("game_id", "team_id", "points")
     allowed = (team_pts.alias("x").join(team_pts.alias("y"), "game_id")

@@ -6,32 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators.quality import enforce_gate
+from courtline.operators.quality import enforce_gate, quality_report
 from courtline.plans import loads
-from courtline.plans.quality import dq_report
-from courtline.plans.warehouse import Warehouse
-from courtline.session import configure
+from courtline.plans.warehouse import Warehouse, new_load_id
+from courtline.session import configure, scratch_path
 from courtline.sources.feeds import FeedPaths, Feeds
 
-LOAD_MODES = ("UPSERT", "FIRST_WINS", "FULL_REFRESH")
+LOAD_MODES = ("UPSERT", "FULL_REFRESH")
 
 
-def load_all(spark: SparkSession, feeds: Feeds, wh: Warehouse, mode: str = "UPSERT",
-             fail_on_reject: bool = True) -> DataFrame:
-    """Load a batch by mode.
+def load_all(spark: SparkSession, feeds: Feeds, wh: Warehouse, mode: str = "UPSERT") -> DataFrame:
+    """Load a batch: UPSERT merges it into the warehouse, FULL_REFRESH replaces every table.
 
-    UPSERT checks every contract first and rejects a breaking batch whole;
-    FIRST_WINS loads despite repeated keys, quarantining what breaks the
-    rules; FULL_REFRESH replaces every table.  Any other mode is an error.
+    Both quarantine repeated keys and faulty rows.  Any other mode is an error.
     """
     mode = mode.upper()
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
     wh.create_schema()
     if mode == "UPSERT":
-        return loads.upsert_load(spark, feeds, wh, fail_on_reject=fail_on_reject)
-    report = loads.load_first_wins(spark, feeds, wh)
-    return report if mode == "FIRST_WINS" else report.select("table_name", "row_count")
+        return loads.upsert_load(spark, feeds, wh, run_checks=False)
+    return loads.load_first_wins(spark, feeds, wh, run_checks=False).select("table_name", "row_count")
 
 
 @dataclass
@@ -43,22 +38,26 @@ class PipelineResult:
 
 def run_pipeline(spark: SparkSession, paths: FeedPaths | str, target: str, mode: str = "UPSERT",
                  validate: bool = True, gate: bool = False) -> PipelineResult:
-    """Extract, transform and load into ``target``, then validate if enabled.
+    """Extract, transform and load into ``target``, then validate the loaded tables.
 
     ``paths`` is a FeedPaths or a delivery folder.  The quality report is
-    returned (and written under ``target/reports``); with ``gate`` the job
-    fails after writing it when a check failed with ERROR.  Errors propagate.
+    returned and written to a new folder under ``target/reports``; with ``gate``
+    the job fails after writing it when a check failed with ERROR.
     """
     configure(spark)
-    feed_paths = FeedPaths.in_folder(paths) if isinstance(paths, str) else paths
-    feeds = Feeds(spark, feed_paths)
+    feeds = Feeds(spark, FeedPaths.in_folder(paths) if isinstance(paths, str) else paths)
     wh = Warehouse(spark, target)
     load_report = load_all(spark, feeds, wh, mode)
     report = None
     if validate:
-        folder = paths if isinstance(paths, str) else None
-        if folder is not None:
-            report = dq_report(spark, folder, report_path=f"{target}/reports/latest")
-            if gate:
-                enforce_gate(report)
+        path = f"{target}/reports/v={new_load_id()}"
+        quality_report(wh.tables()).coalesce(1).write.parquet(path)
+        report = spark.read.parquet(path).orderBy("check_order")
+        if gate:
+            enforce_gate(report)
     return PipelineResult(load_report, wh.row_counts(), report)
+
+
+def load_and_validate(spark: SparkSession, folder: str, mode: str = "UPSERT") -> DataFrame:
+    """Load a delivery into a new warehouse; the fifteen checks over the tables just loaded."""
+    return run_pipeline(spark, folder, scratch_path(spark, "warehouse"), mode).quality_report

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import quality as Q
-from courtline.plans.star import PersistedTables, built_public
+from courtline.plans.star import PersistedTables, built_public, loaded_tables
 from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
 
@@ -95,19 +95,26 @@ def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str
     return spark.read.parquet(path).orderBy("check_order")
 
 
-def _report_rows(spark, folder, as_of):
-    tables = PersistedTables(built(spark, folder))
-    report = Q.quality_report(tables, as_of)
-    tables.release()
-    return report
+def dq_summary(spark, folder, as_of: dt.datetime | None = None):
+    return Q.quality_summary(dq_report(spark, folder, as_of))
 
 
-def dq_summary(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_summary(_report_rows(spark, folder, as_of))
+def dq_gate(spark, folder, as_of: dt.datetime | None = None, report_path: str | None = None):
+    """The exit status that the report calls for, after writing the report."""
+    return Q.quality_gate(dq_report(spark, folder, as_of, report_path))
 
 
-def dq_gate(spark, folder, as_of: dt.datetime | None = None):
-    return Q.quality_gate(_report_rows(spark, folder, as_of))
+def dq_stat_outliers(spark, folder, threshold: float = 4.0):
+    """Player box score values more than ``threshold`` standard deviations from the mean."""
+    configure(spark)
+    stats = loaded_tables(Feeds.in_folder(spark, folder))["fact_player_game_stats"]
+    return Q.stat_outliers(stats, threshold)
+
+
+def foreign_key_audit(spark, folder):
+    """Values and rows without a parent, for each foreign key of the loaded warehouse."""
+    configure(spark)
+    return Q.orphans(loaded_tables(Feeds.in_folder(spark, folder)))
 
 
 def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None = None) -> None:

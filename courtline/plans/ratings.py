@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,57 +10,42 @@ from courtline.plans.teams import final_games
 from courtline.session import checkpoint_root, configure
 from courtline.sources.feeds import Feeds
 
-# The rating system is solved on the driver from its normal equations, whose
-# size is teams x teams; refuse a team set that would not fit.
-MAX_TEAMS = 4000
-
-
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
 # ------------------------------------------------------------------- Massey
 
-def massey_ratings_of(spark: SparkSession, schedule: DataFrame) -> DataFrame:
+def massey_ratings_of(spark: SparkSession, schedule: DataFrame, tol: float = 1e-12) -> DataFrame:
     """Least-squares ratings on score margins, summing to zero in each connected group.
 
-    Spark aggregates the games into the normal equations L r = b, where L is
-    the team graph's Laplacian (games played on the diagonal, minus games
-    between two teams off it) and b the summed margins.  Only that aggregate,
-    whose size is bounded by the number of teams, reaches the driver.  The
-    pseudo-inverse gives the minimum-norm solution, which is exactly the one
+    The games are aggregated into the normal equations L r = b, where L is the
+    team graph's Laplacian (games played on the diagonal, minus games between
+    two teams off it) and b the summed margins.  They are solved by conjugate
+    gradients, one row per team.  Started from zero, these end in the solution
     whose ratings sum to zero over every connected set of teams.
     """
+    _ensure_checkpoint_dir(spark)
     g = final_games(schedule).select(
         F.col("homeTeam_teamId").alias("h"), F.col("awayTeam_teamId").alias("a"),
         (F.col("homeTeam_score") - F.col("awayTeam_score")).alias("m"))
-    per_team = g.select(F.inline(F.array(
-        F.struct(F.col("h").alias("team_id"), F.col("m").alias("m")),
-        F.struct(F.col("a").alias("team_id"), (-F.col("m")).alias("m")),
-    ))).groupBy("team_id").agg(F.count(F.lit(1)).alias("games"), F.sum("m").alias("b"))
-    pairs = (g.select(F.least("h", "a").alias("x"), F.greatest("h", "a").alias("y"))
-             .groupBy("x", "y").count())
-    n_teams = per_team.count()
-    if n_teams > MAX_TEAMS:
-        raise ValueError(f"{n_teams} teams exceed the bound of {MAX_TEAMS} for the dense solve")
-    teams = per_team.orderBy("team_id").collect()
-    if not teams:
-        return spark.createDataFrame([], "team_id bigint, rating double, games bigint")
-    index = {r.team_id: i for i, r in enumerate(teams)}
-    lap = np.zeros((len(teams), len(teams)))
-    b = np.zeros(len(teams))
-    for r in teams:
-        lap[index[r.team_id], index[r.team_id]] = r.games
-        b[index[r.team_id]] = r.b
-    for r in pairs.collect():
-        if r.x == r.y:
-            continue
-        i, j = index[r.x], index[r.y]
-        lap[i, j] -= r["count"]
-        lap[j, i] -= r["count"]
-    rating = np.linalg.pinv(lap, rcond=1e-12, hermitian=True) @ b
-    rows = [(int(r.team_id), float(rating[index[r.team_id]]), int(r.games)) for r in teams]
-    return spark.createDataFrame(rows, "team_id bigint, rating double, games bigint")
+    sides = g.select("h", "a", "m").unionByName(g.select(F.col("a").alias("h"), F.col("h").alias("a"), (-F.col("m")).alias("m")))
+    links = sides.groupBy("h", "a").agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("m")).checkpoint()
+    state = links.groupBy(F.col("h").alias("team_id")).agg(
+        F.sum("n").alias("games"), F.sum("m").cast("double").alias("left")
+    ).select("team_id", "games", F.lit(0.0).alias("rating"), "left", F.col("left").alias("way")).checkpoint()
+    size = lambda df: df.agg(F.sum(F.col("left") * F.col("left"))).first()[0] or 0.0
+    first = now = size(state)
+    while now > tol * tol * first:
+        near = links.join(state.select(F.col("team_id").alias("a"), "way"), "a").groupBy(F.col("h").alias("team_id")).agg(
+            F.sum(F.col("n") * F.col("way")).alias("near"))
+        state = state.join(near, "team_id").withColumn("pull", F.col("games") * F.col("way") - F.col("near")).checkpoint()
+        step = now / state.agg(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        state = state.select("team_id", "games", (F.col("rating") + step * F.col("way")).alias("rating"),
+                             (F.col("left") - step * F.col("pull")).alias("left"), "way")
+        before, now = now, size(state)
+        state = state.withColumn("way", F.col("left") + now / before * F.col("way"))
+    return state.select("team_id", "rating", "games")
 
 
 def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +55,13 @@ def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- components
 
-def player_team_components_of(players: DataFrame, max_rounds: int = 200) -> DataFrame:
+def player_team_components_of(players: DataFrame) -> DataFrame:
     """Connected components of the player-team graph, labelled by smallest team id.
 
-    Min-label propagation: each round moves labels team -> player -> team
-    with two joins and aggregates, and stops when no team label changes.
-    Labels are checkpointed each round so lineage stays short.
+    Each round moves labels team -> player -> team and then takes over the
+    label of the team that a label names, so that they travel ever further; it
+    ends when no team label changes.  Labels are checkpointed each round so
+    lineage stays short.
     """
     spark = players.sparkSession
     _ensure_checkpoint_dir(spark)
@@ -84,16 +69,17 @@ def player_team_components_of(players: DataFrame, max_rounds: int = 200) -> Data
              .select(F.col("playerId").alias("player_id"), F.col("teamId").alias("team_id"))
              .distinct().checkpoint())
     labels = edges.select("team_id").distinct().withColumn("label", F.col("team_id")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         by_player = (edges.join(labels, "team_id").groupBy("player_id")
                      .agg(F.min("label").alias("label")))
         new = (edges.join(by_player, "player_id").groupBy("team_id")
-               .agg(F.min("label").alias("label"))).checkpoint()
+               .agg(F.min("label").alias("label")))
+        named = new.select(F.col("team_id").alias("label"), F.col("label").alias("further"))
+        new = new.join(named, "label").select("team_id", F.least("label", "further").alias("label")).checkpoint()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "team_id")
                    .where(F.col("label") != F.col("old")).count())
         labels = new
-        if changed == 0:
-            break
     members = edges.join(labels, "team_id")
     sizes = members.groupBy("label").agg(
         F.countDistinct("team_id").cast("bigint").alias("teams_in_component"),
@@ -111,7 +97,7 @@ def player_team_components(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- PageRank
 
 def pagerank_of(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                max_rounds: int = 1000, checkpoint_every: int = 1) -> DataFrame:
+                max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank by power iteration on DataFrames.
 
     ``edges`` holds src, dst, w.  Dangling nodes (no out-edges) spread their
@@ -120,9 +106,11 @@ def pagerank_of(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     dangling mass the next round needs.  Lineage is cut with ``checkpoint()``
     every few rounds.  Iteration stops when the L1 change falls below ``tol``;
     the distance to the fixed point is then below tol * damping / (1 - damping).
+    Ranks that have not settled after ``max_rounds`` are an error.
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     sources = out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
@@ -151,6 +139,8 @@ def pagerank_of(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks, dangling_mass = new, step["dm"] or 0.0
         if step["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {step['delta']} after {max_rounds} rounds")
     return ranks.select("node", "rank")
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from courtline import schema as S
 from courtline.operators import dimensions as D
@@ -125,14 +126,20 @@ def built_public(feeds: Feeds) -> LazyTables:
 
 def star_schema_counts(spark: SparkSession, tables: Mapping[str, DataFrame],
                        parallel: int = 4) -> DataFrame:
-    """Row count of each built table.
+    """Build each table in full and count its rows.
 
-    The ten counts are independent jobs submitted from a few driver threads,
-    so small tables do not wait behind the play-by-play; only ten numbers
-    reach the driver.
+    Every column is worked out (and thrown away) while the rows are observed,
+    so a value that can't be built fails the job.  The tables are independent
+    jobs submitted from a few driver threads, so small ones do not wait behind
+    the play-by-play; only ten numbers reach the driver.
     """
+    def build(name: str) -> tuple[str, int]:
+        seen = Observation()
+        tables[name].observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+        return name, seen.get["n"]
+
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        counts = list(pool.map(lambda n: (n, tables[n].count()), S.TABLE_NAMES))
+        counts = list(pool.map(build, S.TABLE_NAMES))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

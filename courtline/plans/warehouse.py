@@ -32,15 +32,14 @@ from courtline import schema as S
 
 MANIFESTS = "manifests"
 BLOCK_COL = "game_block"
-FILES_PER_BLOCK = 8
 
 
 def game_block(game_id: str = "game_id") -> "F.Column":
-    """Block of a game id: the id without its last four digits (10,000 games a block).
+    """Block of a game id: the id without its last two digits (100 games a block).
 
     A rescheduled game keeps its id and therefore its block.
     """
-    return F.expr(f"CASE WHEN length({game_id}) > 4 THEN substring({game_id}, 1, length({game_id}) - 4) "
+    return F.expr(f"CASE WHEN length({game_id}) > 2 THEN substring({game_id}, 1, length({game_id}) - 2) "
                   f"ELSE '' END")
 
 
@@ -103,19 +102,16 @@ class Warehouse:
         """Write one table version; returns block -> folder of what was written.
 
         Game facts are written partitioned by block and sorted within each
-        file by game, so a reader of one game touches few row groups.  Rows
-        are hash-partitioned on (block, game bucket): each block is written
-        by at most ``FILES_PER_BLOCK`` tasks, so a block becomes that many
-        files however many tasks the job has, and no sampling pass is needed.
+        file by game, so a reader of one game touches few row groups.  A block
+        is one file, written by one task, and there are as many tasks as blocks.
         """
         contract = S.BY_NAME[name]
         base = f"{self.root}/{name}/v={load_id}"
         df = df.select(*contract.column_names)
         if contract.is_game_fact:
             sort = [c for c in ("game_id", "action_number", "player_id", "team_id") if c in df.columns]
-            bucket = F.pmod(F.xxhash64("game_id"), F.lit(FILES_PER_BLOCK))
             (df.withColumn(BLOCK_COL, game_block("game_id"))
-             .repartition(BLOCK_COL, bucket).sortWithinPartitions(BLOCK_COL, *sort)
+             .repartition(BLOCK_COL).sortWithinPartitions(BLOCK_COL, *sort)
              .write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(base))
             blocks = self._list(f"{base}/{BLOCK_COL}=*/*.parquet")
             found = sorted({p.rsplit("/", 2)[-2].split("=", 1)[1] for p in blocks})
@@ -135,16 +131,21 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def create_schema(self) -> bool:
-        """Make every missing table exist, empty; leave existing ones alone.
+    def create_missing(self) -> list[str]:
+        """Create each missing table, empty and with its declared columns; returns their names."""
+        parts, load_id = self.parts(), new_load_id()
+        missing = [n for n in S.TABLE_NAMES if not parts[n]]
+        for name in missing:
+            path = f"{self.root}/{name}/v={load_id}"
+            self.spark.createDataFrame([], S.BY_NAME[name].struct_type()).write.parquet(path)
+            parts[name] = {"": path}
+        if missing:
+            self.commit(parts, load_id)
+        return missing
 
-        An empty warehouse gets a first manifest listing ten empty tables.
-        Returns True when it created one.
-        """
-        if self.manifest_ids():
-            return False
-        self.commit({n: {} for n in S.TABLE_NAMES}, new_load_id())
-        return True
+    def create_schema(self) -> bool:
+        """Make every missing table exist, empty; True when it created one."""
+        return bool(self.create_missing())
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register the current tables as temporary views for ``spark.sql``."""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,23 +28,44 @@ BOXSCORE_FILES = ("boxscore.parquet", "boxscore_text.parquet")
 PBP_FILES = ("pbp.parquet",)
 
 
-def _with_position(df: DataFrame) -> DataFrame:
-    return df.select(
-        "*",
-        F.col("_metadata.file_name").alias(FILE_COL),
-        F.col("_metadata.row_index").alias(ROW_COL),
-    )
+def _with_position(df: DataFrame, files: list[str] | None = None) -> DataFrame:
+    """``df`` with each row's place in its feed, which ``files`` make up together.
 
+    Files are told apart by name.  Where two folders of a feed hold the same
+    name, their paths follow it, so that no two rows share a place.
+    """
+    names = [f.rsplit("/", 1)[-1] for f in files or df.inputFiles()]
+    file = F.col("_metadata.file_name")
+    if len(set(names)) < len(names):
+        file = F.concat(file, F.lit("\t"), F.col("_metadata.file_path"))
+    return df.select("*", file.alias(FILE_COL), F.col("_metadata.row_index").alias(ROW_COL))
 
-def scan_parquet_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read one Parquet file (or the files Spark resolves for ``path``)."""
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     try:
-        df = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(path) from exc
         raise
-    return _with_position(df)
+
+
+def scan_parquet_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one Parquet file, or a folder of files that may disagree on column types."""
+    df = _read(spark, path)
+    files = df.inputFiles()
+    return stack_files(spark, files) if len(files) > 1 else _with_position(df)
+
+
+def existing_files(spark: SparkSession, paths: tuple[str, ...] | list[str]) -> dict[str, list[str]]:
+    """The files of each of ``paths`` that exists, in the order of their names."""
+    found = {}
+    for path in paths:
+        try:
+            found[path] = sorted(_read(spark, path).inputFiles(), key=lambda p: p.rsplit("/", 1)[-1])
+        except FileNotFoundError:
+            continue
+    return found
 
 
 def list_parquet_files(spark: SparkSession, directory: str) -> list[str]:
@@ -64,45 +86,54 @@ def list_parquet_files(spark: SparkSession, directory: str) -> list[str]:
     return sorted(paths, key=lambda p: p.rsplit("/", 1)[-1])
 
 
+def _json_text(name: str) -> Column:
+    """A nested column as JSON text, null fields included."""
+    return F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(name)
+
+
 def _json_text_columns(df: DataFrame, names: set[str]) -> DataFrame:
-    """Turn nested columns among ``names`` into JSON text so schemas agree."""
-    cols = []
-    for f in df.schema.fields:
-        if f.name in names and not isinstance(f.dataType, T.StringType):
-            cols.append(F.to_json(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    """Turn nested columns among ``names`` into JSON text."""
+    nested = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))}
+    return df.select(*[_json_text(c) if c in names & nested else F.col(c) for c in df.columns])
+
 
+def _agreed_type(types: list[T.DataType]) -> str:
+    """The type that holds the values of all ``types``: a wider number, or text."""
+    if all(isinstance(t, T.IntegralType) for t in types):
+        return "bigint"
+    return "double" if all(isinstance(t, T.NumericType) for t in types) else "string"
 
-def stack_files(spark: SparkSession, files: list[str]) -> DataFrame:
+
+def stack_files(spark: SparkSession, files: list[str], feed: list[str] | None = None) -> DataFrame:
     """Stack Parquet files by column name, nulls for absent columns.
 
     Files sharing a schema are read together.  Where files disagree on a
-    column's type and Spark cannot widen it (an array in one file, JSON text in
-    another), the column is carried as JSON text.
+    column's type, numbers become the wider number, nested values JSON text,
+    and other values text.  ``feed`` names all files of the feed, if more.
     """
     if not files:
         raise ValueError("no Parquet files to read")
+    feed = feed or files
     try:
-        return _with_position(spark.read.option("mergeSchema", "true").parquet(*files))
-    except Exception:  # schema conflict between files: fall back to groups
-        pass
+        return _with_position(spark.read.option("mergeSchema", "true").parquet(*files), feed)
+    except (PySparkException, Py4JJavaError) as exc:
+        if "MERG" not in str(exc).upper():  # anything but files that disagree on a type
+            raise
     groups: dict[str, list[str]] = {}
     schemas: dict[str, T.StructType] = {}
     for f in files:
         schema = spark.read.parquet(f).schema
         groups.setdefault(schema.json(), []).append(f)
         schemas[schema.json()] = schema
-    types: dict[str, set[str]] = {}
+    types: dict[str, dict[str, T.DataType]] = {}
     for schema in schemas.values():
         for fld in schema.fields:
-            types.setdefault(fld.name, set()).add(fld.dataType.simpleString())
-    conflicting = {name for name, ts in types.items() if len(ts) > 1}
-    parts = [
-        _json_text_columns(_with_position(spark.read.parquet(*fs)), conflicting)
-        for fs in groups.values()
-    ]
+            types.setdefault(fld.name, {})[fld.dataType.simpleString()] = fld.dataType
+    agreed = {name: _agreed_type(list(ts.values())) for name, ts in types.items() if len(ts) > 1}
+    parts = []
+    for fs in groups.values():
+        df = _json_text_columns(_with_position(spark.read.parquet(*fs), feed), set(agreed))
+        parts.append(df.select(*[F.col(c).cast(agreed[c]).alias(c) if c in agreed else F.col(c) for c in df.columns]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -181,9 +212,12 @@ class Feeds:
 
     def _box_groups(self) -> tuple[list[DataFrame], list[DataFrame]]:
         def build():
+            found = existing_files(self.spark, self.paths.boxscore)
+            if not found:
+                raise FileNotFoundError(", ".join(self.paths.boxscore))
             native, text = [], []
-            for path in self.paths.boxscore:
-                df = scan_parquet_file(self.spark, path)
+            for files in found.values():
+                df = stack_files(self.spark, files, [f for fs in found.values() for f in fs])
                 (text if _players_is_text(df) else native).append(df)
             return native, text
 
@@ -192,21 +226,21 @@ class Feeds:
     @property
     def boxscore_native(self) -> DataFrame | None:
         native, _ = self._box_groups()
-        return reduce(lambda a, b: a.unionByName(b), native) if native else None
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), native) if native else None
 
     @property
     def boxscore_text(self) -> DataFrame | None:
         _, text = self._box_groups()
-        return reduce(lambda a, b: a.unionByName(b), text) if text else None
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), text) if text else None
 
     @property
     def pbp(self) -> DataFrame:
         """All play-by-play paths in one scan (per-schema groups only if files disagree)."""
         def build():
-            paths = list(self.paths.pbp)
-            if len(paths) == 1:
-                return scan_parquet_file(self.spark, paths[0])
-            return stack_files(self.spark, paths)
+            if len(self.paths.pbp) == 1:
+                return scan_parquet_file(self.spark, self.paths.pbp[0])
+            found = existing_files(self.spark, self.paths.pbp)
+            return stack_files(self.spark, [f for fs in found.values() for f in fs])
 
         return self._memo("pbp", build)
 
@@ -244,7 +278,7 @@ def scan_boxscore_feeds(spark: SparkSession, files: list[str]) -> DataFrame:
     stacked = _json_text_columns(stacked, {"homeTeam_players", "awayTeam_players"})
     return stacked.select(
         F.col("gameId").alias("game_id"),
-        F.col(FILE_COL).alias("source_file"),
+        F.substring_index(FILE_COL, "\t", 1).alias("source_file"),
         F.col(ROW_COL).cast("bigint").alias("row_index"),
         F.col("homeTeam_players").alias("home_players_json"),
         F.col("awayTeam_players").alias("away_players_json"),

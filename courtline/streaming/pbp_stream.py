@@ -42,7 +42,7 @@ def read_pbp_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return df.select(
         "*",
         F.concat(F.date_format(F.col("_metadata.file_modification_time"), "yyyyMMddHHmmssSSS"),
-                 F.lit("/"), F.col("_metadata.file_name")).alias(FILE_COL),
+                 F.lit("/"), F.col("_metadata.file_name"), F.lit("\t"), F.col("_metadata.file_path")).alias(FILE_COL),
         F.col("_metadata.row_index").alias(ROW_COL),
     )
 

@@ -44,17 +44,34 @@ def test_full_refresh_ignores_old_content(spark, small, loaded):
     wh, _ = loaded
     fresh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     loads.load_first_wins(spark, Feeds.in_folder(spark, small), fresh, run_checks=False)
+    # onto a warehouse that holds other rows
+    other = {n: (df.limit(1) if n != "dim_teams" else df.selectExpr("team_id + 1 team_id", *df.columns[1:])) for n, df in wh.tables().items()}
+    held = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    held.commit({n: held.stage(n, df, "1") for n, df in other.items()}, "1")
+    loads.load_first_wins(spark, Feeds.in_folder(spark, small), held, run_checks=False)
     for name in S.TABLE_NAMES:
         assert _same(wh.read(name), fresh.read(name)), name
+        assert _same(held.read(name), fresh.read(name)), name
 
 
-def test_dirty_batch_rejected_without_writes(spark, small):
+def test_upsert_quarantines_and_loads_the_rest(spark, small, loaded):
+    clean, report = loaded
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    out = loads.upsert_load(spark, Feeds.in_folder(spark, small), wh, run_checks=False)
-    assert sum(r.violations for r in out.collect()) > 0
-    assert wh.manifest_ids() == []
+    out = {r.table_name: r for r in loads.upsert_load(spark, Feeds.in_folder(spark, small), wh, run_checks=False).collect()}
+    assert sum(r.violations for r in out.values()) > 0
+    for name in S.TABLE_NAMES:
+        assert out[name].rows_built == report[name].rows_built
+        assert out[name].rows_written == out[name].row_count == report[name].rows_written
+        assert _same(wh.read(name), clean.read(name)), name
+
+
+def test_batch_that_breaks_a_contract_is_rejected(spark, loaded):
+    tables = loaded[0].tables()
+    batch = {n: df.withColumn(S.TYPE_OK_COL, F.lit(True)) for n, df in tables.items()}
+    loads.check_batch(batch)
+    batch["dim_teams"] = batch["dim_teams"].union(batch["dim_teams"])
     with pytest.raises(loads.LoadRejected):
-        loads.upsert_load(spark, Feeds.in_folder(spark, small), wh, fail_on_reject=True, run_checks=False)
+        loads.check_batch(batch)
 
 
 def test_schedule_update_replaces_only_its_games(spark, small):
@@ -113,5 +130,7 @@ def test_load_all_modes_and_views(spark, small):
     res = run_pipeline(spark, small, wh.root, mode="FULL_REFRESH")
     counts = {r.table_name: r.row_count for r in res.row_counts.collect()}
     assert counts["dim_teams"] > 0 and res.quality_report.count() == 15
+    # repeated keys never reach the warehouse
+    assert res.quality_report.where("check_order <= 3 and violation_count = 0").count() == 3
     wh.register_views("t_")
     assert spark.sql("SELECT count(*) AS n FROM t_dim_teams").first().n == counts["dim_teams"]

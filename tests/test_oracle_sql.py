@@ -58,14 +58,12 @@ def test_query_matches_sql(spark, request, which, name, query, sql):
     assert got == want
 
 
-def test_top_scorers_matches_sql_over_loaded_tables(spark, medium):
+def test_top_scorers_equal_sorted_box_scores(spark, medium):
     from courtline.plans import analytics
 
     t = analytics.warehouse(spark, medium)
-    con = duckdb.connect()
-    for name in ("fact_player_game_stats", "dim_players"):
-        frame = t[name].toPandas()
-        con.register(name, frame)
-    want = [tuple(_norm(v) for v in r) for r in con.execute(analytics.TOP_SCORERS_SQL).fetchall()]
-    got = [tuple(_norm(v) for v in r) for r in analytics.top_scorers_of(t).collect()]
-    assert got == want
+    names = {r.player_id: f"{r.first_name} {r.last_name}" for r in t["dim_players"].collect()}
+    lines = [r for r in t["fact_player_game_stats"].collect() if r.player_id in names]
+    lines.sort(key=lambda r: (r.points is None, -(r.points or 0), r.game_id, r.player_id))
+    want = [(names[r.player_id], r.points, r.rebounds_total, r.assists) for r in lines[:10]]
+    assert [tuple(r) for r in analytics.top_scorers_of(t).collect()] == want

@@ -68,3 +68,45 @@ def test_play_by_play_from_several_files_in_one_scan(spark, small):
     firsts = {r._file: r._row for r in df.groupBy("_file").agg({"_row": "min"})
               .withColumnRenamed("min(_row)", "_row").collect()}
     assert firsts == {"pbp-a.parquet": 0, "pbp-b.parquet": 0}
+
+
+def _write(folder, name, **columns):
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(pa.table(columns), os.path.join(folder, name))
+
+
+def test_files_that_disagree_on_scalar_types(spark):
+    d = tempfile.mkdtemp(prefix="drift-")
+    _write(d, "a.parquet", n=[1], x=[1], t=["x"])
+    _write(d, "b.parquet", n=[2.5], x=["7"], t=[None])
+    rows = feeds.scan_parquet_file(spark, d).orderBy("_file").collect()
+    assert [(r.n, r.x, r.t) for r in rows] == [(1.0, "1", "x"), (2.5, "7", None)]
+
+
+def test_equal_file_names_in_two_folders_have_their_own_places(spark):
+    d = tempfile.mkdtemp(prefix="two-")
+    for part, value in (("1", 1), ("2", 2)):
+        _write(f"{d}/{part}", "pbp.parquet", v=[value, value])
+    paths = feeds.FeedPaths("", "", (), (f"{d}/1/pbp.parquet", f"{d}/2/pbp.parquet"))
+    rows = feeds.Feeds(spark, paths).pbp.collect()
+    assert len({(r._file, r._row) for r in rows}) == 4
+
+
+def test_null_fields_stay_in_json_text(spark):
+    d = tempfile.mkdtemp(prefix="null-")
+    players = pa.array([[{"personId": 1, "starter": None}]], type=pa.list_(pa.struct([("personId", pa.int64()), ("starter", pa.string())])))
+    _write(d, "boxscore.parquet", gameId=["g1"], homeTeam_players=players, awayTeam_players=players)
+    _write(d, "boxscore_text.parquet", gameId=["g2"], homeTeam_players=["[]"], awayTeam_players=["[]"])
+    out = feeds.scan_boxscore_feeds(spark, [f"{d}/boxscore.parquet", f"{d}/boxscore_text.parquet"])
+    assert out.where("game_id = 'g1'").first().home_players_json == '[{"personId":1,"starter":null}]'
+
+
+def test_optional_feeds_may_be_absent(spark, small):
+    from courtline.plans.loads import input_fingerprint
+
+    d = tempfile.mkdtemp(prefix="few-")
+    for name in ("players", "game_schedule", "boxscore", "pbp"):
+        os.symlink(f"{small}/{name}.parquet", f"{d}/{name}.parquet")
+    few = feeds.Feeds.in_folder(spark, d)
+    assert few.boxscore_text is None and few.boxscore_native.count() > 0
+    assert input_fingerprint(spark, few)
