@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import table
+from courtline.llm.common import saved, table
 
 BACKOFF = 0.4
 START, OTHER = 0, 1  # ids of a text's start and of all words outside the vocabulary
@@ -33,7 +33,7 @@ def vocabulary(docs: DataFrame, size: int = 1 << 16) -> tuple[DataFrame, dict[by
                     seen.update(text.as_buffer().to_pybytes().lower().split())
             yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
 
-    words = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = saved(docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     top = words.orderBy(F.desc("n"), "word").limit(size).collect()
     total, texts = words.agg(F.sum("n")).first()[0] or 0, docs.count()
     rows = [(START, texts), (OTHER, total - sum(r.n for r in top)), *((i, r.n) for i, r in enumerate(top, start=2))]
