@@ -97,51 +97,39 @@ def player_team_components(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- PageRank
 
 def pagerank_of(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+                max_rounds: int = 1000, rounds: int = 5) -> DataFrame:
     """Weighted PageRank by power iteration on DataFrames.
 
     ``edges`` holds src, dst, w.  Dangling nodes (no out-edges) spread their
-    rank evenly.  Each round is one Spark action: the new ranks are cached and
-    a single aggregate over (new, old) yields both the L1 change and the
-    dangling mass the next round needs.  Lineage is cut with ``checkpoint()``
-    every few rounds.  Iteration stops when the L1 change falls below ``tol``;
-    the distance to the fixed point is then below tol * damping / (1 - damping).
-    Ranks that have not settled after ``max_rounds`` are an error.
+    rank evenly, which gives every node the same amount; so the ranks are the
+    solution of x = 1 + damping * inflow(x), scaled to a sum of one, and a
+    round needs no total from the one before.  One Spark job runs ``rounds``
+    rounds and ends in a checkpoint, which keeps the lineage short.  Iteration
+    stops when the ranks are within ``tol`` (L1) of the fixed point; ranks
+    that have not settled after ``max_rounds`` are an error.
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    sources = out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
-    nodes = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-             .distinct().join(sources, "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint())
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
-    n = stats["n"]
-    if n == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling_mass = stats["d"] / n
-    for round_no in range(1, max_rounds + 1):
-        flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        base = (1 - damping) / n + damping * dangling_mass / n
-        new = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "dangling",
-                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        step = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                     F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"))
-                .first())
-        ranks.unpersist()
-        ranks, dangling_mass = new, step["dm"] or 0.0
-        if step["delta"] < tol:
+    ranks = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+             .distinct().withColumn("x", F.lit(1.0)).withColumn("old", F.lit(0.0)).checkpoint())
+    shrink = damping ** rounds
+    for _ in range(0, max_rounds, rounds):
+        new = ranks.select("node", "x", F.col("x").alias("old"))
+        for _ in range(rounds):
+            flow = norm.join(new.select(F.col("node").alias("src"), "x"), "src").select(
+                F.col("dst").alias("node"), (damping * F.col("x") * F.col("p")).alias("x"), F.lit(0.0).alias("old"))
+            new = flow.unionByName(new.select("node", F.lit(1.0).alias("x"), "old")).groupBy("node").agg(
+                F.sum("x").alias("x"), F.sum("old").alias("old"))
+        ranks = new.checkpoint()
+        s = ranks.agg(F.sum("x").alias("all"), F.sum(F.abs(F.col("x") - F.col("old"))).alias("moved")).first()
+        if not s["all"] or s["moved"] * shrink / (1 - shrink) < tol * s["all"]:
             break
     else:
-        raise RuntimeError(f"ranks still change by {step['delta']} after {max_rounds} rounds")
-    return ranks.select("node", "rank")
+        raise RuntimeError(f"ranks have not settled after {max_rounds} rounds")
+    return ranks.select("node", (F.col("x") / F.lit(s["all"] or 1.0)).alias("rank"))
 
 
 def assist_pagerank_of(a: DataFrame) -> DataFrame:
