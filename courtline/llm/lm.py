@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import saved, table
+from courtline.llm.common import table
 
 BACKOFF = 0.4
 START, OTHER = 0, 1  # ids of a text's start and of all words outside the vocabulary
 
 
-def vocabulary(docs: DataFrame, size: int = 1 << 16) -> tuple[DataFrame, dict[bytes, int]]:
-    """Ids of the ``size`` most frequent words, and the count of each ``id`` in the whole corpus."""
+def vocabulary(docs: DataFrame, size: int = 1 << 16) -> tuple[DataFrame, dict[bytes, int], int]:
+    """The count of each word ``id``, the ids of the ``size`` most frequent words, and the number of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,13 +31,14 @@ def vocabulary(docs: DataFrame, size: int = 1 << 16) -> tuple[DataFrame, dict[by
             for text in batch.column(0):
                 if text.is_valid:
                     seen.update(text.as_buffer().to_pybytes().lower().split())
+            seen[b""] = seen.total()  # no word is empty: the sum of all comes out on top
             yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
 
-    words = saved(docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    top = words.orderBy(F.desc("n"), "word").limit(size).collect()
-    total, texts = words.agg(F.sum("n")).first()[0] or 0, docs.count()
-    rows = [(START, texts), (OTHER, total - sum(r.n for r in top)), *((i, r.n) for i, r in enumerate(top, start=2))]
-    return docs.sparkSession.createDataFrame(rows, "id long, count long"), {bytes(r.word): i for i, r in enumerate(top, start=2)}
+    words = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    whole, *top = words.orderBy(F.desc("n"), "word").limit(size + 1).collect() or [None]
+    total = whole.n if whole else 0
+    rows = [(START, docs.count()), (OTHER, total - sum(r.n for r in top)), *((i, r.n) for i, r in enumerate(top, start=2))]
+    return docs.sparkSession.createDataFrame(rows, "id long, count long"), {bytes(r.word): i for i, r in enumerate(top, start=2)}, total
 
 
 def _pairs(ids: dict[bytes, int]):
@@ -71,20 +72,20 @@ def score(docs: DataFrame, size: int = 1 << 16) -> DataFrame:
     A null or empty text has no words and score 0.  Rows that share a
     ``doc_id``, or have none, are scored as one document.
     """
-    words, ids = vocabulary(docs, size)
+    words, ids, total = vocabulary(docs, size)
     pairs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pairs(ids), "doc_id long, pair long, n int")
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
-    total = words.where(F.col("id") != START).agg(F.sum("count")).first()[0]
     logs = words.select("id", F.log(F.greatest("count", F.lit(1)).cast("double")).alias("log"))
     named = lambda of: F.broadcast(logs.select(F.col("id").alias(f"{of}_id"), F.col("log").alias(f"{of}_log")))
-    return (
-        pairs.join(counts, "pair")
+    counts = (
+        pairs.groupBy("pair").agg(F.sum("n").alias("total"))
         .join(named("first"), F.expr("shiftright(pair, 32) = first_id"), "left")
         .join(named("second"), F.expr(f"pair & {(1 << 32) - 1}L = second_id"), "left")
+        .select("pair", "total", "first_log", (F.col("second_log") + F.lit(float(np.log(BACKOFF / max(1, total))))).alias("backed_off"))
+    )
+    return (
+        pairs.join(counts, "pair")
         .withColumn("seen", F.expr("total > n"))
-        .withColumn("one", F.when(F.col("seen"), F.log(F.expr("cast(total - n as double)")) - F.col("first_log")).otherwise(
-            F.col("second_log") + F.lit(float(np.log(BACKOFF / max(1, total))))
-        ))
+        .withColumn("one", F.expr("if(seen, ln(cast(total - n as double)) - first_log, backed_off)"))
         .groupBy("doc_id")
         .agg(
             F.sum("n").alias("n_words"),
