@@ -4,94 +4,169 @@ The model is a table of word-pair counts over the whole corpus, partitioned by
 a hash of the pair.  The pairs of every document are joined to it and their
 scores summed for each document.  A pair that no other document holds backs off
 to the count of its second word.
+
+A few pairs occur in nearly every document.  Their rows would all meet in one
+task, so their counts go to the documents instead.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.common import table
+from courtline.llm.common import saved, table
 
 BACKOFF = 0.4
-START, OTHER = 0, 1  # ids of a text's start and of all words outside the vocabulary
+SLOT_BITS = 20  # words are counted in 2**20 slots
+PIECE = 1 << 21  # pairs counted at once
+
+
+def _words(text: pa.Scalar) -> np.ndarray:
+    """Hashes of a text's start (as the empty word) and of its words."""
+    words = [b"", *text.as_buffer().to_pybytes().lower().split()] if text.is_valid else [b""]
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Each two neighbours as one number: the slot of the first, that of the second, and a hash of both."""
+    first, second = words[:-1], words[1:]
+    both = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(2 * SLOT_BITS)
+    slots = _slots(first) << (64 - SLOT_BITS) | _slots(second) << (64 - 2 * SLOT_BITS)
+    return slots | both.astype(np.int64)
+
+
+def _find(pairs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``pairs`` are in the sorted ``common``, and where."""
+    at = np.searchsorted(common, pairs)
+    hit = at < len(common)
+    hit[hit] = common[at[hit]] == pairs[hit]
+    return hit, at[hit]
+
+
+def _pair_counts(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """How often each ``pair`` occurs in all texts, less the ``common`` ones."""
 
+    def counted(pieces: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(pieces), return_counts=True)
+        rare = ~_find(pairs, common)[0]
+        return pa.RecordBatch.from_arrays([pa.array(pairs[rare]), pa.array(n[rare])], names=["pair", "n"])
 
-def vocabulary(docs: DataFrame, size: int = 1 << 16) -> tuple[DataFrame, dict[bytes, int], int]:
-    """The count of each word ``id``, the ids of the ``size`` most frequent words, and the number of all words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                pieces.append(_pairs(_words(text)))
+                size += len(pieces[-1])
+                if size > PIECE:
+                    yield counted(pieces)
+                    pieces, size = [], 0
+        if pieces:
+            yield counted(pieces)
+
+    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("total"))
+
+
+def common_pairs(docs: DataFrame, size: int, sample: int) -> np.ndarray:
+    """The ``size`` most frequent pairs of about ``sample`` documents, sorted."""
+    some = docs.sample(min(1.0, sample / max(1, docs.count())), seed=1)
+    top = _pair_counts(some, np.zeros(0, np.int64)).orderBy(F.desc("total"), "pair").limit(size)
+    return np.sort(np.array([r.pair for r in top.collect()], np.int64))
+
+
+def _totals(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Counts over all texts by ``id``: the word slots, then the ``common`` pairs, then all words together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, pairs, total = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(len(common), np.int64), 0
         for batch in batches:
-            seen: Counter = Counter()
             for text in batch.column(0):
-                if text.is_valid:
-                    seen.update(text.as_buffer().to_pybytes().lower().split())
-            seen[b""] = seen.total()  # no word is empty: the sum of all comes out on top
-            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+                words = _words(text)
+                np.add.at(slots, _slots(words), 1)
+                np.add.at(pairs, _find(_pairs(words), common)[1], 1)
+                total += len(words) - 1
+        counts = np.concatenate((slots, pairs, [total]))
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], names=["id", "n"])
 
-    words = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    whole, *top = words.orderBy(F.desc("n"), "word").limit(size + 1).collect() or [None]
-    total = whole.n if whole else 0
-    rows = [(START, docs.count()), (OTHER, total - sum(r.n for r in top)), *((i, r.n) for i, r in enumerate(top, start=2))]
-    return docs.sparkSession.createDataFrame(rows, "id long, count long"), {bytes(r.word): i for i, r in enumerate(top, start=2)}, total
+    return docs.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _pairs(ids: dict[bytes, int]):
-    """Each text's different word pairs, as both ids in one number, with how often they occur."""
+def _document_pairs(docs: DataFrame, common: np.ndarray, counts: np.ndarray, first: np.ndarray, backed_off: np.ndarray) -> DataFrame:
+    """A row for each different pair of a document, and one that sums up its ``common`` pairs in ``known``.
+
+    ``counts`` are those of the common pairs; ``first`` and ``backed_off`` are
+    the logs that a pair takes from its first and from its second word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, counts, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-            for text in batch.column(1):
-                words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-                line = np.array([START, *(ids.get(w, OTHER) for w in words)], np.int64)
-                pairs, n = np.unique((line[:-1] << 32) | line[1:], return_counts=True)
-                if not words:  # so that the text has a row
-                    pairs, n = np.array([-1]), np.array([0])
-                found.append(pairs)
-                counts.append(n)
-                sizes.append(len(n))
-            docs = batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-            yield pa.RecordBatch.from_arrays([docs, pa.array(np.concatenate(found)), pa.array(np.concatenate(counts).astype(np.int32))], names=["doc_id", "pair", "n"])
-
-    return run
-
-
-def score(docs: DataFrame, size: int = 1 << 16) -> DataFrame:
+            rows, found, size = [], [], 0
+            for i, (doc, text) in enumerate(zip(*batch.columns, strict=True)):
+                pairs, n = np.unique(_pairs(_words(text)), return_counts=True)
+                hit, at = _find(pairs, common)
+                here, rest = n[hit], counts[at] - n[hit]
+                logs = np.where(rest > 0, np.log(np.maximum(rest, 1)) - first[at], backed_off[at])
+                spread = (doc.as_py() or 0) * 0x9E3779B97F4A7C15 & (1 << 63) - 1  # the sum needs no partner, only a place
+                none = np.zeros(len(n) - len(here))
+                found.append((np.append(pairs[~hit], spread), np.append(n[~hit], here.sum()), np.append(none, here[rest == 0].sum()), np.append(none * np.nan, here @ logs)))
+                rows.append(np.full(len(none) + 1, i))
+                size += len(none) + 1
+                if size > PIECE or i == len(batch) - 1:
+                    pairs, n, backed, known = map(np.concatenate, zip(*found, strict=True))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(pairs), pa.array(n.astype(np.int32)), pa.array(backed.astype(np.int32)), pa.array(known, from_pandas=True)],
+                        names=["doc_id", "pair", "n", "backed", "known"],
+                    )
+                    rows, found, size = [], [], 0
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, pair long, n int, backed int, known double")
+
+
+def score(docs: DataFrame, common: int = 1 << 16, sample: int = 4000) -> DataFrame:
     """The stupid-backoff log score of every whole ``text``, by what the rest of the corpus holds.
 
     Returns ``doc_id``, ``n_words``, ``n_backed_off`` (words after which no other
     document has the same pair), ``log_score`` and ``mean_log_score`` (null
-    without words).  The vocabulary has ``size`` words, which bounds what is
-    broadcast; all other words count as one.  Case is ignored for ASCII letters.
-    A null or empty text has no words and score 0.  Rows that share a
-    ``doc_id``, or have none, are scored as one document.
+    without words).  All words and pairs of all texts count.  Single words are
+    counted in a million slots by their hash, so rare ones may share a count.
+    ``common`` pairs, found in ``sample`` documents, are looked up instead of
+    joined; this changes the work and not the scores.  Case is ignored for ASCII
+    letters.  A null or empty text has no words and score 0.  Rows that share a
+    ``doc_id``, or have none, get one score, the sum of theirs.
     """
-    words, ids, total = vocabulary(docs, size)
-    pairs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pairs(ids), "doc_id long, pair long, n int")
-    logs = words.select("id", F.log(F.greatest("count", F.lit(1)).cast("double")).alias("log"))
-    named = lambda of: F.broadcast(logs.select(F.col("id").alias(f"{of}_id"), F.col("log").alias(f"{of}_log")))
-    counts = (
-        pairs.groupBy("pair").agg(F.sum("n").alias("total"))
-        .join(named("first"), F.expr("shiftright(pair, 32) = first_id"), "left")
-        .join(named("second"), F.expr(f"pair & {(1 << 32) - 1}L = second_id"), "left")
-        .select("pair", "total", "first_log", (F.col("second_log") + F.lit(float(np.log(BACKOFF / max(1, total))))).alias("backed_off"))
+    often = common_pairs(docs, common, sample)
+    totals = saved(_totals(docs, often), "word-counts")
+    seen = totals.toArrow()  # at most a row for each slot and common pair
+    counts = np.zeros((1 << SLOT_BITS) + len(often) + 1, np.int64)
+    counts[seen["id"].to_numpy()] = seen["n"].to_numpy()
+    logs, discount = np.log(np.maximum(counts, 1)), float(np.log(BACKOFF / max(1, counts[-1])))
+    slot = (1 << SLOT_BITS) - 1
+    pairs = _document_pairs(
+        docs, often, counts[1 << SLOT_BITS : -1], logs[often >> (64 - SLOT_BITS) & slot], logs[often >> (64 - 2 * SLOT_BITS) & slot] + discount
+    )
+    words = totals.where(F.col("id") <= slot)
+    named = lambda of: F.broadcast(words.select(F.col("id").alias(f"{of}_id"), F.log("n").alias(f"{of}_log")))
+    model = (
+        _pair_counts(docs, often)
+        .join(named("first"), F.expr(f"shiftrightunsigned(pair, {64 - SLOT_BITS}) = first_id"))
+        .join(named("second"), F.expr(f"shiftrightunsigned(pair, {64 - 2 * SLOT_BITS}) & {slot}L = second_id"))
+        .select("pair", "total", "first_log", (F.col("second_log") + discount).alias("backed_off"))
     )
     return (
-        pairs.join(counts, "pair")
-        .withColumn("seen", F.expr("total > n"))
-        .withColumn("one", F.expr("if(seen, ln(cast(total - n as double)) - first_log, backed_off)"))
+        pairs.join(model, "pair", "left")
+        .withColumn("backed", F.expr("if(known is null and total = n, n, backed)"))
+        .withColumn("known", F.expr("coalesce(known, n * if(total > n, ln(cast(total - n as double)) - first_log, backed_off))"))
         .groupBy("doc_id")
-        .agg(
-            F.sum("n").alias("n_words"),
-            F.sum(F.when(F.col("seen"), 0).otherwise(F.col("n"))).cast("long").alias("n_backed_off"),
-            F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("one") * F.col("n"))), F.lit(0.0)).alias("log_score"),
-        )
+        .agg(F.sum("n").alias("n_words"), F.sum("backed").alias("n_backed_off"), F.sum("known").alias("log_score"))
         .withColumn("mean_log_score", F.expr("log_score / nullif(n_words, 0)"))
     )
 

@@ -7,21 +7,18 @@ import pytest
 from courtline.llm.lm import score
 
 
-@pytest.mark.parametrize("size", [5, 1000])
-def test_equals_brute_force(spark, size):
+@pytest.mark.parametrize("common", [0, 5, 1000])
+def test_equals_brute_force(spark, common):
     r = random.Random(8)
     texts = [" ".join(r.choice(["a", "B", "b", "c", "dé", "e", "f%d" % r.randint(0, 30)]) for _ in range(r.randint(0, 30))) for _ in range(60)]
     texts += [None, "", " \n", texts[5]]
     docs = spark.createDataFrame([(i, t, 3) for i, t in enumerate(texts)], "doc_id long, text string, n int")
     split = [(t or "").lower().split() for t in texts]
-    words = Counter(w for t in split for w in t)
-    top = {w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0].encode()))[:size]}
-    split = [[w if w in top else None for w in t] for t in split]
     words = Counter(w for t in split for w in t) + Counter({"<start>": len(texts)})
     pairs = [Counter(zip(["<start>", *t], t, strict=False)) for t in split]
     total = sum(pairs, Counter())
     n = sum(len(t) for t in split)
-    for row in score(docs, size).collect():
+    for row in score(docs, common, sample=40).collect():
         want = sum(
             k * (math.log((total[p] - k) / words[p[0]]) if total[p] > k else math.log(0.4 * words[p[1]] / n))
             for p, k in pairs[row.doc_id].items()
