@@ -1,9 +1,9 @@
-"""Stupid-backoff language model scores, worked out by joins.
+"""Stupid-backoff language model scores, worked out by relational steps.
 
-The model is a table of word-pair counts over the whole corpus, partitioned by
-a hash of the pair.  The pairs of every document are joined to it and their
-scores summed for each document.  A pair that no other document holds backs off
-to the count of its second word.
+The pairs of every document are partitioned by a hash of the pair.  There each
+gets its count over the whole corpus and is joined to the counts of its words;
+the scores are summed for each document.  A pair that no other document holds
+backs off to the count of its second word.
 
 A few pairs occur in nearly every document.  Their rows would all meet in one
 task, so their counts go to the documents instead.
@@ -16,14 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.common import saved, table
 
 BACKOFF = 0.4
 SLOT_BITS = 20  # words are counted in 2**20 slots
-PIECE = 1 << 21  # pairs counted at once
+PIECE = 1 << 21  # rows handed to Spark at once
 
 
 def _words(text: pa.Scalar) -> np.ndarray:
@@ -52,25 +52,14 @@ def _find(pairs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hit, at[hit]
 
 
-def _pair_counts(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """How often each ``pair`` occurs in all texts, less the ``common`` ones."""
-
-    def counted(pieces: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate(pieces), return_counts=True)
-        rare = ~_find(pairs, common)[0]
-        return pa.RecordBatch.from_arrays([pa.array(pairs[rare]), pa.array(n[rare])], names=["pair", "n"])
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``pair`` occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                pieces.append(_pairs(_words(text)))
-                size += len(pieces[-1])
-                if size > PIECE:
-                    yield counted(pieces)
-                    pieces, size = [], 0
-        if pieces:
-            yield counted(pieces)
+                pairs, n = np.unique(_pairs(_words(text)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("total"))
 
@@ -78,7 +67,7 @@ def _pair_counts(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def common_pairs(docs: DataFrame, size: int, sample: int) -> np.ndarray:
     """The ``size`` most frequent pairs of about ``sample`` documents, sorted."""
     some = docs.sample(min(1.0, sample / max(1, docs.count())), seed=1)
-    top = _pair_counts(some, np.zeros(0, np.int64)).orderBy(F.desc("total"), "pair").limit(size)
+    top = _pair_counts(some).orderBy(F.desc("total"), "pair").limit(size)
     return np.sort(np.array([r.pair for r in top.collect()], np.int64))
 
 
@@ -153,20 +142,17 @@ def score(docs: DataFrame, common: int = 1 << 16, sample: int = 4000) -> DataFra
     pairs = _document_pairs(
         docs, often, counts[1 << SLOT_BITS : -1], logs[often >> (64 - SLOT_BITS) & slot], logs[often >> (64 - 2 * SLOT_BITS) & slot] + discount
     )
-    words = totals.where(F.col("id") <= slot)
-    named = lambda of: F.broadcast(words.select(F.col("id").alias(f"{of}_id"), F.log("n").alias(f"{of}_log")))
-    model = (
-        _pair_counts(docs, often)
-        .join(named("first"), F.expr(f"shiftrightunsigned(pair, {64 - SLOT_BITS}) = first_id"))
-        .join(named("second"), F.expr(f"shiftrightunsigned(pair, {64 - 2 * SLOT_BITS}) & {slot}L = second_id"))
-        .select("pair", "total", "first_log", (F.col("second_log") + discount).alias("backed_off"))
-    )
+    counted = pairs.withColumn("rest", F.sum("n").over(Window.partitionBy("pair")) - F.col("n"))
+    by = F.expr(f"if(rest > 0, shiftrightunsigned(pair, {64 - SLOT_BITS}), shiftrightunsigned(pair, {64 - 2 * SLOT_BITS}) & {slot}L)")
+    words = totals.where(F.col("id") <= slot).select("id", F.log("n").alias("log"))
     return (
-        pairs.join(model, "pair", "left")
-        .withColumn("backed", F.expr("if(known is null and total = n, n, backed)"))
-        .withColumn("known", F.expr("coalesce(known, n * if(total > n, ln(cast(total - n as double)) - first_log, backed_off))"))
+        counted.join(F.broadcast(words), by == F.col("id"), "left")
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_words"), F.sum("backed").alias("n_backed_off"), F.sum("known").alias("log_score"))
+        .agg(
+            F.sum("n").alias("n_words"),
+            F.expr("sum(if(known is null and rest = 0, n, backed))").alias("n_backed_off"),
+            F.expr(f"sum(coalesce(known, n * if(rest > 0, ln(cast(rest as double)) - log, log + {discount!r}D)))").alias("log_score"),
+        )
         .withColumn("mean_log_score", F.expr("log_score / nullif(n_words, 0)"))
     )
 
