@@ -246,10 +246,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         "lag(struct(fp, doc_id, start)) over (partition by seed order by fp, doc_id, start) before",
         "min(fp) over (partition by seed) low",
         "max(fp) over (partition by seed) high",
+        f"max(kind = {SHARED}) over (partition by seed) varied",  # other phrases of the trigger were spread
     )
     found = saved(
         met.withColumn("again", F.expr("coalesce(before.fp = fp and before < struct(fp, doc_id, start), false)"))
-        .where(f"kind > {ENTRY} or low < high or again")
+        .where(f"kind > {ENTRY} or low < high or again or varied")
         .selectExpr("doc_id", "start", "n", "trigger", f"kind = {REPEAT} or again whole"),
         "repeats-phrases",
     )

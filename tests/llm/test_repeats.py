@@ -44,6 +44,19 @@ def test_equals_brute_force(spark, batch):
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in out} == brute(rows)
 
 
+def test_copy_and_variant_in_a_later_batch(spark):
+    r = random.Random(3)
+    rows = [(i, "".join(r.choices("abcdefgh ", k=130))) for i in range(40)]
+    for i, text in rows[:]:
+        rows += [(100 + i, text), (200 + i, text[:110] + "".join(r.choices("stuvwxyz", k=20)))]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {x.doc_id: (bytes(x.kept), len(x.removed)) for x in out} == brute(rows)
+
+
 def test_odd_rows(spark):
     text = "".join(random.Random(1).choices("abcdefgh ", k=300))
     rows = [(None, text, 1, "s"), (2, text, 1, None), (2, text, 1, None), (3, text, 1, "s")]
