@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from courtline.llm.common import table, without
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.DOTALL)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}  # no tags inside
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
-BESIDE = set("head nav footer aside form button select option datalist menu dialog noscript template svg math canvas object audio video map".split()) | RAW
+BESIDE = set("head nav footer aside button select option datalist menu dialog noscript template svg math canvas object audio video map".split()) | RAW
 HOLDERS = {"html", "body", "article", "main"}
 #: Words in class, id and role that mark what stands beside an article.
 ASIDE = set(
@@ -33,6 +33,11 @@ ASIDE = set(
     "disqus disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted promotion "
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+COMMENTS = set("comment comments commentlist disqus replies reply respond".split())
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}  # their ids are often made from the title
+LONG = 200  # characters that a mere label does not throw out
+#: Why an element may stand beside the article.
+BY_TAG, BY_COMMENTS, BY_FORM, BY_LABEL = 1, 2, 3, 4
 #: An open element that ends where one of these starts.
 ENDS = {t: {"p"} for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()} | {
     "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"},
@@ -44,7 +49,7 @@ class _Tree:
     """Elements in page order, and the blocks of text between their tags."""
 
     def __init__(self, page: str) -> None:
-        self.tags, self.parents, self.beside = ["html"], [0], [False]
+        self.tags, self.parents, self.beside = ["html"], [0], [0]
         self.blocks: list[list] = []  # element, pieces of text, linked characters
         self.open, self.fresh, self.links, self.articles = [0], True, 0, 0
         at = 0
@@ -86,15 +91,23 @@ class _Tree:
                 self._cut(back)
             elif name in SCOPES:
                 break
-        labels = {w for m in LABEL.finditer(rest) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in rest else set()
         self.parents.append(self.open[-1])
-        self.beside.append(tag in BESIDE or tag == "header" and not self.articles or tag not in HOLDERS and bool(labels & ASIDE))
+        self.beside.append(BY_TAG if tag in BESIDE or tag == "header" and not self.articles else BY_FORM if tag == "form" else self._label(tag, rest))
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
         self.fresh |= tag not in INLINE
 
+    def _label(self, tag: str, rest: str) -> int:
+        if "=" not in rest or tag in HOLDERS:
+            return 0
+        found = set()
+        for m in LABEL.finditer(rest):
+            words = ASIDE.intersection(WORD.findall((m[2] or m[3] or m[4] or "").lower()))
+            found |= words & COMMENTS if tag in TITLED and m[1].lower() == "id" else words
+        return BY_COMMENTS if found & COMMENTS else BY_LABEL if found else 0
+
     def _close(self, tag: str) -> None:
         for back in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[back]]
@@ -122,16 +135,34 @@ def main_text(page: str) -> str:
         holds[parents[e]] |= holds[e]
     out = [False] * n  # a wrapper of the article stays, whatever it is called
     for e in range(1, n):
-        out[e] = out[parents[e]] or tree.beside[e] and not holds[e]
+        out[e] = out[parents[e]] or tree.beside[e] == BY_TAG and not holds[e]
     blocks = []
     for e, pieces, linked in tree.blocks:
         if not out[e] and (text := " ".join(unescape("".join(pieces)).split())):
             blocks.append((e, text, min(linked, len(text))))
+    prose, linked = [0] * n, [0] * n
+    for e, text, link in blocks:
+        prose[e] += len(text) - link
+        linked[e] += link
+    for e in range(n - 1, 0, -1):
+        prose[parents[e]] += prose[e]
+        linked[parents[e]] += linked[e]
+    side = [False] * n  # kept within the article only
+    for e in range(1, n):
+        why = tree.beside[e]
+        # comments are often longer than the article, so only a wrapper of nearly everything is spared
+        doubt = why > BY_TAG and not holds[e] and prose[e] <= prose[0] * (0.9 if why == BY_COMMENTS else 0.5)
+        long = why == BY_LABEL and prose[e] > max(LONG, 3 * linked[e])
+        out[e] = out[e] or out[parents[e]] or doubt and not long
+        side[e] = side[parents[e]] or doubt
+    blocks = [b for b in blocks if not out[b[0]]]
 
     points, length, links = [0.0] * n, [0] * n, [0] * n
     for e, text, linked in blocks:
         length[e] += len(text)
         links[e] += linked
+        if side[e]:
+            continue
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         around = e if tags[e] in HOLDERS or tags[e] in ("div", "section") else parents[e]
         points[around] += worth
@@ -145,7 +176,7 @@ def main_text(page: str) -> str:
     best = max(range(n), key=lambda e: score[e])
     kept = [False] * n
     for e in range(n):
-        near = e and best and e != best and parents[e] == parents[best] and tags[best] not in ("article", "main", "body")
+        near = e and best and e != best and not side[e] and parents[e] == parents[best] and tags[best] not in ("article", "main", "body")
         prose = tags[e] in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table") and density[e] < 0.25
         kept[e] = e == best or bool(e) and kept[parents[e]] or bool(near and (score[e] > max(3, score[best] / 5) or prose))
     return "\n".join(text for e, text, _ in blocks if kept[e])
@@ -155,7 +186,9 @@ def extract(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, to ``pages`` in place of ``html``.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out.  Character references are decoded,
+    styles and reader comments are left out.  An element that only its class, id
+    or role marks as such stays if it is long prose within the article, and so
+    does any that holds most of the page's prose.  Character references are decoded,
     and white space within a block becomes one space.  A null or empty page has
     an empty text.  An input column ``text`` is replaced.
     """

@@ -23,6 +23,15 @@ def test_best_container_without_an_article_element():
     assert main_text(page) == f"Title\n{PROSE}\n{PROSE}\nEnd."
 
 
+def test_labels_do_not_throw_out_the_article():
+    body = f"<h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p>"
+    text = f"Title\n{PROSE}\n{PROSE}"
+    assert main_text(f'<div class="content with-sidebar">{body}</div><div class="sidebar"><p>Ad</p></div>') == text
+    assert main_text(f'<body><form id="page"><div>{body}</div></form></body>') == text
+    assert main_text(f'<article>{body}<h2 id="related-work">Related work</h2><section id="search"><p>Short.</p></section></article>') == f"{text}\nRelated work\nShort."
+    assert main_text(f'<article>{body}<div id="social-impact"><p>{PROSE} {PROSE}</p></div></article>') == f"{text}\n{PROSE} {PROSE}"
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<html><body></body></html>") == main_text("<script>x") == ""
     assert main_text("just text, no tags") == "just text, no tags"
