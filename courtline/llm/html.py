@@ -157,6 +157,12 @@ def main_text(page: str) -> str:
         side[e] = side[parents[e]] or doubt
     blocks = [b for b in blocks if not out[b[0]]]
 
+    reads = [False] * n  # holds a paragraph or a heading
+    for e, _, _ in blocks:
+        reads[e] |= tags[e] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
+    for e in range(n - 1, 0, -1):
+        reads[parents[e]] |= reads[e]
+
     points, length, links = [0.0] * n, [0] * n, [0] * n
     for e, text, linked in blocks:
         length[e] += len(text)
@@ -177,7 +183,7 @@ def main_text(page: str) -> str:
     kept = [False] * n
     for e in range(n):
         near = e and best and e != best and not side[e] and parents[e] == parents[best] and tags[best] not in ("article", "main", "body")
-        prose = tags[e] in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol", "table") and density[e] < 0.25
+        prose = (reads[e] or tags[e] in ("blockquote", "pre", "ul", "ol", "table")) and density[e] < 0.25
         kept[e] = e == best or bool(e) and kept[parents[e]] or bool(near and (score[e] > max(3, score[best] / 5) or prose))
     return "\n".join(text for e, text, _ in blocks if kept[e])
 

@@ -32,6 +32,11 @@ def test_labels_do_not_throw_out_the_article():
     assert main_text(f'<article>{body}<div id="social-impact"><p>{PROSE} {PROSE}</p></div></article>') == f"{text}\n{PROSE} {PROSE}"
 
 
+def test_short_section_next_to_a_long_one():
+    page = f"<body><div><section><h2>One</h2><p>{PROSE}</p><p>{PROSE}</p></section><section><h2>Two</h2><p>A short end.</p></section></div></body>"
+    assert main_text(page) == f"One\n{PROSE}\n{PROSE}\nTwo\nA short end."
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<html><body></body></html>") == main_text("<script>x") == ""
     assert main_text("just text, no tags") == "just text, no tags"
