@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from courtline.schema import ORDER_COL, TYPE_OK_COL, TableContract
 
+REASON = "reason"  # why a row is left out
+
 
 def any_null(cols: list[str]) -> Column:
     out = F.lit(False)
@@ -62,10 +64,32 @@ def quarantine(built: DataFrame, contract: TableContract, winners: DataFrame) ->
         .join(winners.select(ORDER_COL), ORDER_COL, "left_anti")
         .withColumn("reason", F.lit("duplicate_key"))
     )
-    cols = [F.lit(contract.name).alias("table_name"), "reason",
+    cols = _quarantine_columns(contract)
+    return broken.select(*cols).unionByName(dupes.select(*cols))
+
+
+def judged(built: DataFrame, contract: TableContract) -> DataFrame:
+    """Every built row with the ``reason`` it is left out for; null for a row that is loaded.
+
+    As in ``first_wins``, the winning positions come from narrow rows and are
+    joined by position, so that no key gathers its copies in one task.
+    """
+    rows = built.withColumn(REASON, rule_reason(contract))
+    won = rows.where(F.col(REASON).isNull()).groupBy(*contract.key).agg(F.min(ORDER_COL).alias(ORDER_COL))
+    told = rows.join(won.select(ORDER_COL, F.lit(True).alias("_won")), ORDER_COL, "left")
+    reason = F.coalesce(REASON, F.when(F.col("_won").isNull(), F.lit("duplicate_key")))
+    return told.select(*contract.column_names, ORDER_COL, TYPE_OK_COL, reason.alias(REASON))
+
+
+def left_out(rows: DataFrame, contract: TableContract) -> DataFrame:
+    """The judged rows with a reason, in the quarantine's columns."""
+    return rows.where(F.col(REASON).isNotNull()).select(*_quarantine_columns(contract))
+
+
+def _quarantine_columns(contract: TableContract) -> list:
+    return [F.lit(contract.name).alias("table_name"), REASON,
             F.to_json(F.struct(*contract.column_names), {"ignoreNullFields": "false"}).alias("row_json"),
             F.col(ORDER_COL).alias("source_position")]
-    return broken.select(*cols).unionByName(dupes.select(*cols))
 
 
 def public(df: DataFrame, contract: TableContract) -> DataFrame:

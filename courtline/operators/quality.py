@@ -306,18 +306,43 @@ FOREIGN_KEYS = {
 def orphans(t: Tables) -> DataFrame:
     """For each foreign key, its non-null values without a parent and the rows that hold them.
 
-    Child rows are counted by value before the join, so a frequent value
-    reaches it as one row.
+    Each table is read once.  The values of all keys are counted first, so that
+    a frequent value reaches the join as one row, and then meet those of all
+    parents in one join.
+    """
+    keys = [(child, column, *PARENTS[column]) for child, columns in FOREIGN_KEYS.items() for column in columns]
+    named = lambda table, **columns: F.struct(*[F.lit(v).alias(k) for k, v in columns.items()], F.col(table).cast("string").alias("value"))
+    uses = [
+        t[child].select(F.inline(F.array(*[named(c, child_table=child, child_column=c, parent_table=PARENTS[c][0]) for c in columns])))
+        for child, columns in FOREIGN_KEYS.items()
+    ]
+    parents = [t[name].select(F.lit(name).alias("parent_table"), F.col(key).cast("string").alias("value")) for name, key in dict(PARENTS.values()).items()]
+    counted = reduce(DataFrame.unionByName, uses).where("value is not null").groupBy("child_table", "child_column", "parent_table", "value").count()
+    lost = counted.join(reduce(DataFrame.unionByName, parents), ["parent_table", "value"], "left_anti").groupBy("child_table", "child_column").agg(
+        F.count("*").alias("orphan_keys"), F.sum("count").alias("orphan_rows"))
+    every = lost.sparkSession.createDataFrame([k[:3] for k in keys], "child_table string, child_column string, parent_table string")
+    return every.join(lost, ["child_table", "child_column"], "left").select(
+        *every.columns, F.coalesce("orphan_keys", F.lit(0)).alias("orphan_keys"), F.coalesce("orphan_rows", F.lit(0)).alias("orphan_rows"))
+
+
+def profile(t: Tables) -> DataFrame:
+    """Rows, nulls and exact number of different values of every column of every table.
+
+    Each table is read once: its rows are turned into one row for each column,
+    and equal values are counted together before they are sent anywhere.  Long
+    texts count by their digest.
     """
     parts = []
-    for child, columns in FOREIGN_KEYS.items():
-        for column in columns:
-            parent, key = PARENTS[column]
-            values = t[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).count()
-            lost = values.join(t[parent].select(F.col(key).alias("_value")), "_value", "left_anti")
-            parts.append(lost.agg(F.count(F.lit(1)).alias("orphan_keys"), F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows")).select(
-                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"), "orphan_keys", "orphan_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    for name, df in t.items():
+        texts = {c: F.col(c).cast("string") for c in df.columns}
+        values = [F.struct(F.lit(c).alias("column_name"), F.when(F.octet_length(v) < 64, v).otherwise(F.sha2(v, 256)).alias("value")) for c, v in texts.items()]
+        seen = df.select(F.inline(F.array(*values))).groupBy("column_name", "value").count().groupBy("column_name").agg(
+            F.sum("count").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"))
+        columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
+        parts.append(columns.join(seen, "column_name", "left"))
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return reduce(DataFrame.unionByName, parts).select("table_name", "column_name", *numbers)
 
 
 def quality_gate(report: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ schedule updates, game-fact replacement, idempotency audit and resume.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -15,9 +17,9 @@ from courtline import schema as S
 from courtline.operators import merge as M
 from courtline.operators.dimensions import build_dim_arenas, first_row_per_key
 from courtline.operators.facts import build_fact_player_roster
-from courtline.operators.firstwins import first_wins, public, quarantine
+from courtline.operators.firstwins import REASON, first_wins, judged, left_out, public
 from courtline.operators.quality import quality_report
-from courtline.plans.star import PersistedTables, build_tables
+from courtline.plans.star import build_tables, stored
 from courtline.plans.warehouse import BLOCK_COL, Warehouse, _all_tables, game_block, new_load_id
 from courtline.session import configure, scratch_path
 from courtline.sources.feeds import FILE_COL, ROW_COL, Feeds, existing_files
@@ -37,13 +39,13 @@ def _count_by_table(frames: dict[str, DataFrame], col: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, feeds: Feeds) -> str:
-    """Hash of the input files' names, sizes and modification times."""
+    """Hash of the input files' names, sizes and modification times, and of the part of them."""
     p = feeds.paths
     paths = [p.players, p.schedule, *p.boxscore, *p.pbp, *([p.schedule_update] if p.schedule_update else [])]
     files = [f for fs in existing_files(spark, paths).values() for f in fs]
     listing = (spark.read.format("binaryFile").load(files)
                .select("path", "length", "modificationTime").collect())
-    text = "|".join(sorted(f"{r.path},{r.length},{r.modificationTime}" for r in listing))
+    text = "|".join([feeds.part, *sorted(f"{r.path},{r.length},{r.modificationTime}" for r in listing)])
     return hashlib.sha256(text.encode()).hexdigest()
 
 
@@ -85,6 +87,19 @@ def finish_staged(wh: Warehouse, fingerprint: str, job: str) -> str | None:
     return None
 
 
+def judged_tables(spark: SparkSession, built: Mapping[str, DataFrame], names: Sequence[str] = S.TABLE_NAMES) -> dict[str, DataFrame]:
+    """The built rows, written once, each with the reason it is left out for."""
+    return stored({n: judged(built[n], S.BY_NAME[n]) for n in names}, scratch_path(spark, "batch"))
+
+
+def loaded_rows(rows: Mapping[str, DataFrame], name: str) -> DataFrame:
+    return public(rows[name].where(F.col(REASON).isNull()), S.BY_NAME[name])
+
+
+def _quarantined(rows: Mapping[str, DataFrame]) -> DataFrame:
+    return _union([left_out(df, S.BY_NAME[n]) for n, df in rows.items()])
+
+
 # -------------------------------------------------------------- first wins
 
 def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks: bool = True,
@@ -100,46 +115,31 @@ def load_first_wins(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks
     fingerprint = input_fingerprint(spark, feeds)
     finished = finish_staged(wh, fingerprint, "first_wins")
     if finished is None:
-        built = PersistedTables(build_tables(feeds))
-        ids = wh.manifest_ids()
-        base = ids[-1] if ids else ""
+        base = (wh.manifest_ids() or [""])[-1]
         load_id = new_load_id()
-        names = list(S.TABLE_NAMES)
-        if stop_after_tables is not None:
-            names = names[:stop_after_tables]
-        # Winners are staged and then anti-joined for the quarantine: keep them.
-        loaded = PersistedTables({n: first_wins(built[n], S.BY_NAME[n]) for n in names})
+        names = S.TABLE_NAMES[:stop_after_tables]
+        rows = judged_tables(spark, build_tables(feeds), names)
 
         def stage(name: str) -> dict[str, str]:
-            return wh.stage(name, public(loaded[name], S.BY_NAME[name]), load_id)
+            return wh.stage(name, loaded_rows(rows, name), load_id)
 
-        # Tables are independent Spark jobs; staging them from several driver
-        # threads lets small tables run beside the large ones.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            parts = dict(zip(names, pool.map(stage, names)))
+        def checks() -> None:
+            if run_checks and stop_after_tables is None:
+                quality_report({n: public(rows[n], S.BY_NAME[n]) for n in names}).coalesce(1).write.parquet(f"{wh.root}/reports/v={load_id}")
+
+        # Independent Spark jobs from a few threads, so that small tables run beside the large ones.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            report = pool.submit(checks)
+            parts = {n: pool.submit(stage, n) for n in names}
+            if stop_after_tables is None:
+                pool.submit(wh.write_quarantine, _quarantined(rows), load_id).result()
+            parts = {n: staged.result() for n, staged in parts.items()}
+            report.result()
         if stop_after_tables is not None:
-            built.release()
-            loaded.release()
             raise InterruptedError(f"load stopped after staging {len(names)} tables")
-        quarantined = [quarantine(built[n], S.BY_NAME[n], loaded[n]) for n in names]
-
-        def checks() -> None:
-            if run_checks:
-                checked = {n: public(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES}
-                quality_report(checked).coalesce(1).write.parquet(f"{wh.root}/reports/v={load_id}")
-
-        # The quarantine write and the quality checks read the same persisted
-        # tables and are independent: run them side by side.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            pending = [pool.submit(wh.write_quarantine, _union(quarantined), load_id),
-                       pool.submit(checks)]
-            for f in pending:
-                f.result()
-        loaded.release()
         _stage_marker(wh, load_id, parts, fingerprint, base, "first_wins")
         wh.commit(parts, load_id)
         finished = load_id
-        built.release()
     q = spark.read.parquet(f"{wh.root}/quarantine/v={finished}")
     q_counts = q.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     written = wh.row_counts(finished).withColumnRenamed("row_count", "rows_written")
@@ -260,29 +260,39 @@ def check_batch(batch: dict[str, DataFrame]) -> None:
 def upsert_load(spark: SparkSession, feeds: Feeds, wh: Warehouse, run_checks: bool = True) -> DataFrame:
     """Upsert the feeds: quarantine what breaks the row rules, check the rest, then merge it.
 
-    Nothing is written but the quarantine until every contract holds.
+    Nothing is written to the warehouse but the quarantine until every contract
+    holds.  Arenas that the warehouse knows keep their ids.
     """
     configure(spark)
-    built = PersistedTables(build_tables(feeds))
-    clean = PersistedTables({n: first_wins(built[n], S.BY_NAME[n]) for n in S.TABLE_NAMES})
-    told = (contract_report(built).groupBy("table_name").agg(F.sum("violations").alias("violations"))
-              .join(_count_by_table(built, "rows_built"), "table_name", "left")
-              .join(_count_by_table(clean, "rows_written"), "table_name", "left"))
+    rows = judged_tables(spark, delivery_tables(feeds, wh.read("dim_arenas"), feeds.schedule))
+    clean = {n: df.where(F.col(REASON).isNull()) for n, df in rows.items()}
+    counts = _union([df.select(F.lit(n).alias("table_name"), REASON) for n, df in rows.items()]).groupBy("table_name").agg(
+        F.count("*").alias("rows_built"), F.count_if(F.col(REASON).isNull()).alias("rows_written"))
+    told = contract_report(rows).groupBy("table_name").agg(F.sum("violations").alias("violations")).join(counts, "table_name", "left")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        checked = pool.submit(check_batch, clean)
-        counts = told.collect()
-        checked.result()
-    wh.write_quarantine(_union([quarantine(built[n], S.BY_NAME[n], clean[n]) for n in S.TABLE_NAMES]), new_load_id())
-    apply_batch(spark, wh, {n: public(clean[n], S.BY_NAME[n]) for n in S.TABLE_NAMES})
-    built.release()
-    clean.release()
+        found = pool.submit(told.collect)
+        check_batch(clean)
+    wh.write_quarantine(_quarantined(rows), new_load_id())
+    apply_batch(spark, wh, {n: loaded_rows(rows, n) for n in S.TABLE_NAMES})
     if run_checks:
-        quality_report(wh.tables()).write.parquet(f"{wh.root}/reports/v={new_load_id()}")
-    told = spark.createDataFrame(counts, told.schema)
+        quality_report(wh.tables()).coalesce(1).write.parquet(f"{wh.root}/reports/v={new_load_id()}")
+    told = spark.createDataFrame(found.result(), told.schema)
     return _all_tables(spark, wh.row_counts().join(told, "table_name", "left"),
                        {"rows_built": 0, "violations": 0, "rows_written": 0, "row_count": 0})
 
 
+def load_from_date(spark: SparkSession, feeds: Feeds, wh: Warehouse, day: dt.date) -> DataFrame:
+    """Add the games from ``day`` on to a warehouse that holds the earlier ones.
+
+    Dimensions and roster are upserted, and only the facts of those games are
+    replaced.  Returns each table's rows before and after.
+    """
+    before = wh.row_counts().withColumnRenamed("row_count", "rows_before").collect()
+    upsert_load(spark, feeds.split_at(day)[1], wh, run_checks=False)
+    known = spark.createDataFrame(before, "table_name string, rows_before long")
+    return _all_tables(spark, wh.row_counts().join(known, "table_name"), {"rows_before": 0, "row_count": 0})
+
+
 def warehouse_upsert_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return upsert_load(spark, Feeds.in_folder(spark, folder), _fresh(spark, "warehouse", root))
 
@@ -307,22 +317,26 @@ def stable_arena_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stable.select("arena_id", "arena_name", "arena_city", "arena_state", "is_new")
 
 
-def update_batch(feeds: Feeds, current_arenas: DataFrame) -> dict[str, DataFrame]:
-    """The ten tables of a later schedule delivery under first-wins rules.
-
-    No box score or play-by-play rows; leaders from the JSON text; arena ids
-    stable against ``current_arenas``.
-    """
-    stable, named = delivery_arenas(current_arenas, feeds.schedule_update)
-    built = dict(build_tables(feeds, arenas=stable, leaders_from_json=True,
-                              schedule=feeds.schedule_update, with_box_and_pbp=False))
+def delivery_tables(feeds: Feeds, current_arenas: DataFrame, schedule: DataFrame, **options) -> dict[str, DataFrame]:
+    """The ten built tables of a delivery, whose arenas keep the ids of ``current_arenas``."""
+    stable, named = delivery_arenas(current_arenas, schedule)
+    built = dict(build_tables(feeds, arenas=stable, schedule=schedule, **options))
     # Ids are unique in the delivery's arenas; order them by id so every row has
     # a position (min_by ignores rows whose ordering value is null).
     position = F.struct(F.lit(0).alias("rank"), F.lit("").alias("file"),
                         F.col("arena_id").alias("row"), F.lit(0).alias("side"), F.lit(0).alias("pos"))
     built["dim_arenas"] = named.drop("is_new").withColumn(S.ORDER_COL, position) \
         .withColumn(S.TYPE_OK_COL, F.lit(True))
-    return first_wins_batch(built)
+    return built
+
+
+def update_batch(feeds: Feeds, current_arenas: DataFrame) -> dict[str, DataFrame]:
+    """The ten tables of a later schedule delivery under first-wins rules.
+
+    No box score or play-by-play rows; leaders from the JSON text; arena ids
+    stable against ``current_arenas``.
+    """
+    return first_wins_batch(delivery_tables(feeds, current_arenas, feeds.schedule_update, leaders_from_json=True, with_box_and_pbp=False))
 
 
 def incremental_schedule_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

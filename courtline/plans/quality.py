@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import quality as Q
-from courtline.plans.star import PersistedTables, built_public, loaded_tables
+from courtline.plans.star import built_public, loaded_tables, stored
 from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
 
@@ -17,6 +17,12 @@ def built(spark: SparkSession, folder: str):
     return built_public(Feeds.in_folder(spark, folder))
 
 
+def loaded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ten tables as a first-wins load leaves them, written once."""
+    configure(spark)
+    return stored(loaded_tables(Feeds.in_folder(spark, folder)), scratch_path(spark, "loaded"), parallel=8)
+
+
 def dq_pbp_duplicates(spark, folder):
     return Q.pbp_duplicates(built(spark, folder))
 
@@ -83,13 +89,10 @@ def dq_report(spark, folder, as_of: dt.datetime | None = None, report_path: str
     """The fifteen-check report, written as Parquet to ``report_path``.
 
     Without a path the report goes to a fresh folder under the checkpoint
-    root; the tables are read back from what was written.  The built tables are persisted while the fifteen checks run (several
-    checks read each table) and released afterwards; the report itself is
-    fifteen collected rows.
+    root.  Several checks read each table, so the built tables are written
+    first; the report itself is fifteen collected rows.
     """
-    tables = PersistedTables(built(spark, folder))
-    report = Q.quality_report(tables, as_of)
-    tables.release()
+    report = Q.quality_report(stored(built(spark, folder), scratch_path(spark, "built")), as_of)
     path = report_path or scratch_path(spark, "quality_report")
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("check_order")
@@ -113,8 +116,14 @@ def dq_stat_outliers(spark, folder, threshold: float = 4.0):
 
 def foreign_key_audit(spark, folder):
     """Values and rows without a parent, for each foreign key of the loaded warehouse."""
-    configure(spark)
-    return Q.orphans(loaded_tables(Feeds.in_folder(spark, folder)))
+    return Q.orphans(loaded(spark, folder))
+
+
+def warehouse_profile(spark, folder, path: str | None = None):
+    """The profile of every column of the loaded warehouse, written to ``path`` (a fresh folder by default)."""
+    path = path or scratch_path(spark, "profile")
+    Q.profile(loaded(spark, folder)).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def quality_gate_job(spark, folder, report_path: str, as_of: dt.datetime | None = None) -> None:

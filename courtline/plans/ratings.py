@@ -1,10 +1,15 @@
-"""Team ratings and graph analytics: Massey ratings, team components, assist PageRank."""
+"""Team ratings and graph analytics: Massey and Elo ratings, team components, assist PageRank."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.columns import date_from_text
 from courtline.plans.plays import actions, assist_pairs_of
 from courtline.plans.teams import final_games
 from courtline.session import checkpoint_root, configure
@@ -141,3 +146,44 @@ def assist_pagerank_of(a: DataFrame) -> DataFrame:
 
 def assist_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return assist_pagerank_of(actions(spark, folder))
+
+
+# ---------------------------------------------------------------- daily Elo
+
+def team_elo_daily_of(schedule: DataFrame, start: float = 1500.0, gain: float = 20.0) -> DataFrame:
+    """Elo ratings with one update a day: ``team_id``, ``elo`` after the last day and ``games``.
+
+    All games of a day are rated by the ratings before it, so those of two teams
+    are summed up first, wherever they are.  Only what is left, a row for each
+    day and pairing, goes through one task in the order of the days, which holds
+    no more than a rating for each team.  Games without a readable date count as
+    those of a first day.
+    """
+    day, _ = date_from_text(F.col("gameDateEst"))
+    won = (F.signum(F.col("homeTeam_score") - F.col("awayTeam_score")) + 1) / 2
+    pairings = final_games(schedule).groupBy(
+        day.alias("day"), F.col("homeTeam_teamId").alias("home"), F.col("awayTeam_teamId").alias("away")
+    ).agg(F.count("*").alias("games"), F.sum(won).alias("won"))
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        elo, games, moved, today = defaultdict(lambda: start), Counter(), Counter(), None
+        for batch in batches:
+            for day_, home, away, n, points in batch.itertuples(index=False):
+                if day_ != today:
+                    for team, change in moved.items():
+                        elo[team] += change
+                    moved, today = Counter(), day_
+                change = gain * (points - n / (1 + 10 ** ((elo[away] - elo[home]) / 400)))
+                moved.update({home: change})
+                moved.subtract({away: change})
+                games.update({home: n})
+                games.update({away: n})
+        yield pd.DataFrame([(team, elo[team] + moved[team], n) for team, n in games.items()], columns=["team_id", "elo", "games"])
+
+    ordered = pairings.select(F.coalesce(F.unix_date("day"), F.lit(-(1 << 31))).alias("day"), "home", "away", "games", "won")
+    return ordered.repartition(1).sortWithinPartitions("day", "home", "away").mapInPandas(rate, "team_id long, elo double, games long")
+
+
+def team_elo_daily(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return team_elo_daily_of(Feeds.in_folder(spark, folder).schedule)

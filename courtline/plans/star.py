@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,31 +142,16 @@ def star_schema_counts(spark: SparkSession, tables: Mapping[str, DataFrame],
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-class PersistedTables(Mapping):
-    """Tables persisted (memory, then disk) on first use, for jobs that read them many times.
+def stored(tables: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write each table once under ``folder`` and read it back, for jobs that use it many times.
 
-    A load stages, quarantines and checks every built table; without this each
-    step would rebuild it from the feeds (JSON parsing included).  Lost blocks
-    are recomputed from lineage, so an executor loss costs time, not results.
-    Call ``release()`` when the job is done.
+    The files outlive lost executors, and no later step builds a table from the
+    feeds again.  The tables are written as independent jobs.
     """
+    def write(name: str) -> tuple[str, DataFrame]:
+        df = tables[name]
+        df.write.parquet(f"{folder}/{name}")
+        return name, df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
-        self._held: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._held:
-            self._held[name] = self._tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-        return self._held[name]
-
-    def __iter__(self):
-        return iter(self._tables)
-
-    def __len__(self) -> int:
-        return len(self._tables)
-
-    def release(self) -> None:
-        for df in self._held.values():
-            df.unpersist()
-        self._held.clear()
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(write, list(tables)))

@@ -8,6 +8,7 @@ at the scan instead of relying on the order rows happen to arrive in.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.columns import date_from_text
+
 FILE_COL = "_file"
 ROW_COL = "_row"
 
@@ -182,6 +185,7 @@ class Feeds:
 
     spark: SparkSession
     paths: FeedPaths
+    part: str = ""  # which games these are, if not all
     _cache: dict = field(default_factory=dict)
 
     @classmethod
@@ -244,6 +248,24 @@ class Feeds:
 
         return self._memo("pbp", build)
 
+    def split_at(self, day: dt.date) -> tuple["Feeds", "Feeds"]:
+        """The feeds of the games before ``day``, and of those from ``day`` on.
+
+        A game's date is the one in the schedule.  Games without a schedule row
+        or a readable date are in the first part.  Both parts have all players.
+        """
+        date, _ = date_from_text(F.col("gameDateEst"))
+        later = self.schedule.where(date >= F.lit(day)).select("gameId").distinct()
+        native, text = self._box_groups()
+        parts = []
+        for how, name in (("left_anti", f"before {day}"), ("left_semi", f"from {day}")):
+            cut = lambda df, how=how: df.join(later, "gameId", how)
+            parts.append(Feeds(self.spark, self.paths, name, {
+                "players": self.players, "schedule": cut(self.schedule), "pbp": cut(self.pbp),
+                "box_groups": ([cut(df) for df in native], [cut(df) for df in text]),
+            }))
+        return parts[0], parts[1]
+
 
 def read_sources(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Row count of every raw source: players, schedule, boxscore, pbp.

@@ -1,5 +1,6 @@
 """Load properties on real files: idempotence, refresh equivalence, game replacement, resume."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -111,6 +112,27 @@ def test_resume_after_stop_equals_one_run(spark, small, loaded, stop_after):
         assert _same(wh.read(name), stopped.read(name)), name
 
 
+def test_loading_by_date_equals_one_full_load(spark, small, loaded):
+    whole, _ = loaded
+    feeds, day = Feeds.in_folder(spark, small), dt.date(2025, 2, 1)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loads.load_first_wins(spark, feeds.split_at(day)[0], wh, run_checks=False)
+    first = wh.manifest_ids()[-1]
+    report = {r.table_name: r for r in loads.load_from_date(spark, feeds, wh, day).collect()}
+    before, after = wh.tables(first), wh.tables()
+    later = after["fact_games"].where("game_date_id >= 20250201").select("game_id")
+    assert 0 < later.count() < report["fact_games"].row_count
+    for name in S.TABLE_NAMES:
+        assert report[name].rows_before == before[name].count()
+        assert report[name].row_count == whole.read(name).count() == after[name].count(), name
+    for name in S.GAME_FACTS:
+        assert _same(after[name].join(later, "game_id", "left_anti"), before[name]), name
+    known = {tuple(r) for r in before["dim_arenas"].collect()}
+    assert known <= {tuple(r) for r in after["dim_arenas"].collect()}
+    loads.load_from_date(spark, feeds, wh, day)  # again: nothing changes
+    assert all(_same(wh.read(n), after[n]) for n in S.TABLE_NAMES)
+
+
 def test_gate_raises_on_error(spark):
     report = spark.createDataFrame([(1, False, "ERROR"), (2, True, "WARNING")],
                                    "check_order int, passed boolean, severity string")
@@ -127,7 +149,10 @@ def test_load_all_modes_and_views(spark, small):
     assert all(r.row_count == 0 for r in wh.row_counts().collect())
     with pytest.raises(ValueError):
         load_all(spark, Feeds.in_folder(spark, small), wh, mode="MERGE")
+    upserted = run_pipeline(spark, small, tempfile.mkdtemp(prefix="wh-"))
     res = run_pipeline(spark, small, wh.root, mode="FULL_REFRESH")
+    assert _same(upserted.row_counts, res.row_counts)
+    assert _same(upserted.quality_report.drop("examples"), res.quality_report.drop("examples"))
     counts = {r.table_name: r.row_count for r in res.row_counts.collect()}
     assert counts["dim_teams"] > 0 and res.quality_report.count() == 15
     # repeated keys never reach the warehouse
