@@ -24,7 +24,7 @@ from courtline.llm.common import saved, table
 
 BACKOFF = 0.4
 PLACE_BITS = 20  # for a place among the frequent words
-PIECE = 1 << 21  # rows handed to Spark at once
+PIECE = 1 << 18  # rows handed to Spark at once
 _TOP = np.uint64(1 << 63)
 
 
@@ -92,8 +92,8 @@ def _totals(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, counts: np.ndarray, first: np.ndarray, backed_off: np.ndarray) -> DataFrame:
     """A row for each different pair of a document, and one that sums up its ``common`` pairs in ``known``.
 
-    Two ``frequent`` words make a ``pair`` of their places.  Any other pair is a
-    hash, next to which ``first`` and ``second`` give each word's place or hash.
+    ``first`` and ``second`` are each the place of a ``frequent`` word, or the
+    hash of another.
     ``counts`` are those of the common pairs; ``first`` and ``backed_off`` are
     the logs that a pair takes from its first and from its second word.
     """
@@ -110,29 +110,28 @@ def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, c
                 often, place = _find(words, frequent)
                 words[often] = place
                 one, two = words[start[~hit]], words[start[~hit] + 1]
-                pairs = np.where((one >= 0) & (two >= 0), one << PLACE_BITS | two, pairs[~hit])
-                # the sum needs no partner, only a place that no pair has
+                # the sum needs no partner, only a place that no word has
                 spread = (doc.as_py() or 0) * 0x9E3779B97F4A7C15 & (1 << 62) - 1 | 1 << 62
-                none = np.zeros(len(pairs))
+                none = np.zeros(len(one))
                 found.append((
-                    np.append(pairs, spread), np.append(one, 0), np.append(two, 0), np.append(n[~hit], here.sum()),
+                    np.append(one, spread), np.append(two, 0), np.append(n[~hit], here.sum()),
                     np.append(none, here[rest == 0].sum()), np.append(none * np.nan, here @ logs),
                 ))
                 rows.append(np.full(len(none) + 1, i))
                 size += len(none) + 1
                 if size > PIECE or i == len(batch) - 1:
-                    pairs, one, two, n, backed, known = map(np.concatenate, zip(*found, strict=True))
+                    one, two, n, backed, known = map(np.concatenate, zip(*found, strict=True))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(pairs), pa.array(one, mask=pairs >= 0), pa.array(two, mask=pairs >= 0),
+                            batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(one), pa.array(two),
                             pa.array(n.astype(np.int32)), pa.array(backed.astype(np.int32)), pa.array(known, from_pandas=True),
                         ],
-                        names=["doc_id", "pair", "first", "second", "n", "backed", "known"],
+                        names=["doc_id", "first", "second", "n", "backed", "known"],
                     )
                     rows, found, size = [], [], 0
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, pair long, first long, second long, n int, backed int, known double"
+        run, "doc_id long, first long, second long, n int, backed int, known double"
     )
 
 
@@ -170,8 +169,8 @@ def score(docs: DataFrame, common: int = 1 << 16, sample: int = 4000, frequent:
     top, counts = top[both], counts[both]
     first, second = (logs[_find(top[:, i], known)[1]] for i in (1, 2))
     pairs = _document_pairs(docs, known, top[:, 0].copy(), counts, first, second + discount)
-    counted = pairs.withColumn("rest", F.sum("n").over(Window.partitionBy("pair")) - F.col("n"))
-    by = F.expr(f"if(rest > 0, coalesce(first, shiftright(pair, {PLACE_BITS})), coalesce(second, pair & {(1 << PLACE_BITS) - 1}L))")
+    counted = pairs.withColumn("rest", F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n"))
+    by = F.expr("if(rest > 0, first, second)")
     places = docs.sparkSession.createDataFrame(pa.table({"place": np.arange(len(known)), "log": logs}))
     looked_up = counted.withColumn("word", by).join(F.broadcast(places), F.col("word") == F.col("place"), "left")
     # One row for each document and word still to be joined; the rest of a document has a number that no word has.
