@@ -24,6 +24,7 @@ from courtline.llm.common import saved, table
 
 BACKOFF = 0.4
 PLACE_BITS = 20  # for a place among the frequent words
+TURNED = 1 << 40  # marks a pair whose second word is its key
 PIECE = 1 << 18  # rows handed to Spark at once
 _TOP = np.uint64(1 << 63)
 
@@ -92,8 +93,11 @@ def _totals(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, counts: np.ndarray, first: np.ndarray, backed_off: np.ndarray) -> DataFrame:
     """A row for each different pair of a document, and one that sums up its ``common`` pairs in ``known``.
 
-    ``first`` and ``second`` are each the place of a ``frequent`` word, or the
-    hash of another.
+    ``key`` and ``other`` name the pair.  Two ``frequent`` words make a key of
+    their places.  Else the key is the hash of a rare word, so that few pairs
+    share it, and ``other`` is the place or hash of the other word, plus
+    ``TURNED`` if that comes first.  In a document's sum, ``other`` is the number
+    of words without a known pair.
     ``counts`` are those of the common pairs; ``first`` and ``backed_off`` are
     the logs that a pair takes from its first and from its second word.
     """
@@ -110,28 +114,30 @@ def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, c
                 often, place = _find(words, frequent)
                 words[often] = place
                 one, two = words[start[~hit]], words[start[~hit] + 1]
-                # the sum needs no partner, only a place that no word has
+                both, turned = (one >= 0) & (two >= 0), (one >= 0) & (two < 0)
+                key = np.where(both, one << PLACE_BITS | two, np.where(turned, two, one))
+                other = np.where(both, 0, np.where(turned, one + TURNED, two))
+                # the sum needs no partner, only a key that no pair has
                 spread = (doc.as_py() or 0) * 0x9E3779B97F4A7C15 & (1 << 62) - 1 | 1 << 62
-                none = np.zeros(len(one))
                 found.append((
-                    np.append(one, spread), np.append(two, 0), np.append(n[~hit], here.sum()),
-                    np.append(none, here[rest == 0].sum()), np.append(none * np.nan, here @ logs),
+                    np.append(key, spread), np.append(other, here[rest == 0].sum()),
+                    np.append(n[~hit], here.sum()), np.append(np.full(len(key), np.nan), here @ logs),
                 ))
-                rows.append(np.full(len(none) + 1, i))
-                size += len(none) + 1
+                rows.append(np.full(len(key) + 1, i))
+                size += len(key) + 1
                 if size > PIECE or i == len(batch) - 1:
-                    one, two, n, backed, known = map(np.concatenate, zip(*found, strict=True))
+                    key, other, n, known = map(np.concatenate, zip(*found, strict=True))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(one), pa.array(two),
-                            pa.array(n.astype(np.int32)), pa.array(backed.astype(np.int32)), pa.array(known, from_pandas=True),
+                            batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(key), pa.array(other.astype(np.int64)),
+                            pa.array(n.astype(np.int32)), pa.array(known, from_pandas=True),
                         ],
-                        names=["doc_id", "first", "second", "n", "backed", "known"],
+                        names=["doc_id", "key", "other", "n", "known"],
                     )
                     rows, found, size = [], [], 0
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, first long, second long, n int, backed int, known double"
+        run, "doc_id long, key long, other long, n int, known double"
     )
 
 
@@ -169,8 +175,11 @@ def score(docs: DataFrame, common: int = 1 << 16, sample: int = 4000, frequent:
     top, counts = top[both], counts[both]
     first, second = (logs[_find(top[:, i], known)[1]] for i in (1, 2))
     pairs = _document_pairs(docs, known, top[:, 0].copy(), counts, first, second + discount)
-    counted = pairs.withColumn("rest", F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n"))
-    by = F.expr("if(rest > 0, first, second)")
+    counted = pairs.withColumn("rest", F.sum("n").over(Window.partitionBy("key", "other")) - F.col("n"))
+    by = F.expr(
+        f"if(key >= 0, if(rest > 0, shiftright(key, {PLACE_BITS}), key & {(1 << PLACE_BITS) - 1}L),"
+        f" if((rest > 0) = (other >= {TURNED}L), if(other >= {TURNED}L, other - {TURNED}L, other), key))"
+    )
     places = docs.sparkSession.createDataFrame(pa.table({"place": np.arange(len(known)), "log": logs}))
     looked_up = counted.withColumn("word", by).join(F.broadcast(places), F.col("word") == F.col("place"), "left")
     # One row for each document and word still to be joined; the rest of a document has a number that no word has.
@@ -179,7 +188,7 @@ def score(docs: DataFrame, common: int = 1 << 16, sample: int = 4000, frequent:
         .groupBy("doc_id", "word")
         .agg(
             F.sum("n").alias("n_words"),
-            F.expr("sum(if(known is null and rest = 0, n, backed))").alias("n_backed_off"),
+            F.expr("sum(if(known is not null, other, if(rest = 0, n, 0)))").alias("n_backed_off"),
             F.expr(f"sum(coalesce(known, n * if(rest > 0, ln(cast(rest as double)) - coalesce(log, 0), coalesce(log, 0) + {discount!r}D)))").alias("part"),
             F.expr("sum(if(rest > 0, -n, n))").alias("times"),
         )
