@@ -32,7 +32,7 @@ _TOP = np.uint64(1 << 63)
 def _words(text: pa.Scalar) -> np.ndarray:
     """Hashes of a text's start (as the empty word) and of its words, all negative."""
     words = [b"", *text.as_buffer().to_pybytes().lower().split()] if text.is_valid else [b""]
-    return (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | _TOP).view(np.int64)
+    return (np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64) | _TOP).view(np.int64)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -49,6 +49,25 @@ def _find(pairs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hit, at[hit]
 
 
+class _Places:
+    """Finds hashes in a long sorted array, from where their first bits say that they would be."""
+
+    def __init__(self, ids: np.ndarray) -> None:
+        self.ids = np.append(ids, np.iinfo(np.int64).max)
+        counts = np.bincount(self._slot(ids), minlength=1 << PLACE_BITS)
+        self.first, self.most = np.append(0, np.cumsum(counts)), int(counts.max())
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (63 - PLACE_BITS)) + (1 << PLACE_BITS)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = self.first[self._slot(hashes)]
+        for _ in range(self.most):
+            at += self.ids[at] < hashes
+        hit = self.ids[at] == hashes
+        return hit, at[hit]
+
+
 def common_pairs(docs: DataFrame, size: int, sample: int) -> np.ndarray:
     """The ``size`` most frequent pairs of about ``sample`` documents, sorted, each with its two words."""
 
@@ -103,6 +122,7 @@ def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, c
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _Places(frequent)
         for batch in batches:
             rows, found, size = [], [], 0
             for i, (doc, text) in enumerate(zip(*batch.columns, strict=True)):
@@ -111,7 +131,7 @@ def _document_pairs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, c
                 hit, at = _find(pairs, common)
                 here, rest = n[hit], counts[at] - n[hit]
                 logs = np.where(rest > 0, np.log(np.maximum(rest, 1)) - first[at], backed_off[at])
-                often, place = _find(words, frequent)
+                often, place = places.find(words)
                 words[often] = place
                 one, two = words[start[~hit]], words[start[~hit] + 1]
                 both, turned = (one >= 0) & (two >= 0), (one >= 0) & (two < 0)
