@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -28,6 +29,7 @@ from courtline.llm.common import saved, table, without
 
 GRAM = 32  # bytes under the rolling hash
 CHUNK = 1 << 20  # window starts handled at once in a long text
+TOGETHER = 1 << 16  # entries of one trigger that one task looks at
 
 _rng = np.random.default_rng(20)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -129,24 +131,46 @@ def _entries(start, n, trigger, fp, seed, doc) -> pa.RecordBatch:
 
 def _suffixes(text: np.ndarray, lo: np.ndarray, hi: np.ndarray, at: np.ndarray, size: int, step: int):
     """Suffix array of the entries read from ``at`` in direction ``step``, with the common lengths of neighbours."""
-    where = at[:, None] + step * np.arange(size)
-    inside = (where >= lo[:, None]) & (where < hi[:, None])
     rows = np.zeros((len(at), -(-size // 8) * 8), np.uint8)
-    rows[:, :size] = np.where(inside, text[np.clip(where, 0, len(text) - 1)], 0)
+    for i in range(0, len(at), 4096):
+        part = slice(i, i + 4096)
+        where = at[part, None] + step * np.arange(size)
+        inside = (where >= lo[part, None]) & (where < hi[part, None])
+        rows[part, :size] = np.where(inside, text[np.clip(where, 0, len(text) - 1)], 0)
     order = np.lexsort(rows.view(">u8").astype(np.uint64).T[::-1])
     differ = rows[order[1:], :size] != rows[order[:-1], :size]
     return order, np.where(differ.any(1), differ.argmax(1), size)
 
 
 def _resolve(length: int):
-    """Find, in sorted entries, the strings that an earlier place of the batch holds.
+    """Find, in sorted entries, the strings that an earlier place holds.
 
-    Entries of a trigger that may go on in another batch also give the digest
-    of each string at its first place here, to be compared over all batches.
+    The entries of a trigger are looked at together.  Only if they were spread
+    for their number, they are taken as they come, and also give the digest of
+    each string at its first place here, to be compared over all tasks.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows, cut so that no trigger goes on in the next batch unless its entries are spread."""
+        rest = []
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            seeds, last = batch.column(0), batch.num_rows - 1
+            start = batch.num_rows if batch.column(6)[last].as_py() else pc.index(seeds, seeds[last]).as_py()
+            if rest and rest[-1].column(0)[0] != seeds[0]:
+                yield pa.concat_batches(rest)
+                rest = []
+            if start:
+                yield pa.concat_batches([*rest, batch.slice(0, start)])
+                rest = []
+            if start <= last:
+                rest.append(batch.slice(start))
+        if rest:
+            yield pa.concat_batches(rest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole(batches):
             place = np.stack([batch.column(i).to_numpy() for i in (2, 3)])
             new = np.ones(batch.num_rows, bool)  # a repeated row gives its entries twice
             new[1:] = (place[:, 1:] != place[:, :-1]).any(0)
@@ -154,15 +178,13 @@ def _resolve(length: int):
             size = batch.num_rows
             if not size:
                 continue
-            seeds, phrases = batch.column(0), batch.column(1).cast(pa.large_binary())
+            phrases, spread = batch.column(1).cast(pa.large_binary()), batch.column(6).to_numpy(zero_copy_only=False)
             doc, start, n, trigger = (batch.column(i).to_numpy() for i in range(2, 6))
             off = np.frombuffer(phrases.buffers()[1], np.int64)[phrases.offset :][: size + 1]
             text = np.frombuffer(phrases.buffers()[2], np.uint8)
             lo, hi, at = off[:-1], off[1:], off[:-1] + trigger
             forth, forth_common = _suffixes(text, lo, hi, at, length, 1)
             back, back_common = _suffixes(text, lo, hi, at - 1, length - GRAM, -1)
-            ends = {seeds[0].as_py(), seeds[size - 1].as_py()}
-            open_ = np.array([s in ends for s in seeds.to_pylist()])
             again = np.zeros((size, length - GRAM + 2), bool)  # by place among the entry's starts
             rank, other = np.zeros(size, np.int64), np.zeros(size, np.int64)
             firsts = []
@@ -176,7 +198,7 @@ def _resolve(length: int):
                 later = np.ones(len(has), bool)
                 later[first] = False
                 again[has[later], trigger[has[later]] - left] = True
-                firsts += [(i, trigger[i] - left) for i in has[~later] if open_[i]]
+                firsts += [(i, trigger[i] - left) for i in has[~later] if spread[i]]
             edge = np.diff(again.ravel().astype(np.int8), prepend=0)
             on, off_ = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
             i, j = np.divmod(on, again.shape[1])
@@ -234,13 +256,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text counts as empty.  A row without ``doc_id`` has no place in the
     order: it keeps all its bytes and removes none elsewhere.  Rows that repeat
-    an id and its text are one document, and each gets its result.  ``length``
+    an id and its text are one document, and each gets its result.  Of the
+    different texts of one id, one is the document, and the others are treated
+    as rows without an id, so that no passage is lost with them.  ``length``
     must be at least 64 and at most 256.
     """
     if not 2 * GRAM <= length <= 256:
         raise ValueError("length must lie between 64 and 256")
     docs = without(docs, "kept", "removed")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "utf-8").alias("body")).where("doc_id is not null and octet_length(body) >= %d" % length)
+    placed = _with_one_text_per_id(docs)
+    texts = placed.where("_placed").select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "utf-8").alias("body")).where("doc_id is not null and octet_length(body) >= %d" % length)
     met = texts.mapInArrow(_parse(length), _PHRASES).selectExpr(
         "*",
         "lag(struct(fp, doc_id, start)) over (partition by seed order by fp, doc_id, start) before",
@@ -255,15 +280,18 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         "repeats-phrases",
     )
     places = found.where("not whole").groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "trigger")).alias("places"))
-    entries = texts.join(places, "doc_id").selectExpr("doc_id", "body", "inline(places)")
+    entries = saved(texts.join(places, "doc_id").selectExpr("doc_id", "body", "inline(places)").selectExpr(
+        f"substring(body, cast(start + trigger + 1 as int), {GRAM}) seed",
+        f"substring(body, cast(start + 1 as int), n + {length - 1}) phrase",
+        "doc_id", "start", "n", "trigger",
+    ), "repeats-entries")
+    # at most one trigger in TOGETHER entries is spread, which bounds the broadcast
+    many = entries.groupBy("seed").agg((F.count("*") / TOGETHER).cast("int").alias("slices")).where("slices > 0")
     ordered = (
-        entries.selectExpr(
-            f"substring(body, cast(start + trigger + 1 as int), {GRAM}) seed",
-            f"substring(body, cast(start + 1 as int), n + {length - 1}) phrase",
-            "doc_id", "start", "n", "trigger",
-        )
-        .repartitionByRange("seed", "doc_id")
-        .sortWithinPartitions("seed", "doc_id", "start")
+        entries.join(F.broadcast(many), "seed", "left")
+        .select("seed", "phrase", "doc_id", "start", "n", "trigger", F.col("slices").isNotNull().alias("spread"),
+                F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("slices") + 1), F.lit(0)).alias("slice"))
+        .repartition("seed", "slice").sortWithinPartitions("seed", "doc_id", "start").drop("slice")
     )
     shared = saved(ordered.mapInArrow(_resolve(length), "digest binary, doc_id long, start long, n int"), "repeats-shared")
     later = shared.where("digest is not null").selectExpr(
@@ -276,7 +304,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_ranges_of"))
         .agg(F.collect_list(F.struct("start", "n")).alias("_ranges"))
     )
-    joined = docs.join(ranges, F.col("doc_id").cast("long") == F.col("_ranges_of"), "left").drop("_ranges_of")
+    joined = placed.join(ranges, F.col("_placed") & (F.col("doc_id").cast("long") == F.col("_ranges_of")), "left")
     return joined.select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.encode("text", "utf-8"), F.lit(b"")).alias("kept"),
@@ -284,6 +312,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ).mapInArrow(_cut(length), _schema(docs))
 
 
+def _with_one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Add ``_placed``: false for a row whose id has another text as well, but for one text of each id."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_text"))
+    several = saved(texts.groupBy("_id").agg(F.min("_text").alias("_first"), F.max("_text").alias("_last")).where("_id is not null and _first < _last"), "repeated-ids")
+    if several.isEmpty():  # as it should be: no need to move the texts for it
+        return docs.withColumn("_placed", F.lit(True))
+    told = docs.join(several, F.col("doc_id").cast("long") == F.col("_id"), "left")
+    return told.select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce(F.col("_first") == F.xxhash64("text"), F.lit(True)).alias("_placed"))
+
+
 def _schema(docs: DataFrame) -> StructType:
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     return StructType([*docs.schema.fields, StructField("kept", BinaryType()), StructField("removed", ArrayType(span))])

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from courtline.llm import repeats
 from courtline.llm.repeats import remove_repeats
 
 SCHEMA = "doc_id long, text string, kept int, source string"
@@ -32,8 +33,9 @@ def corpus(seed):
     return list(enumerate(texts, start=-5))
 
 
-@pytest.mark.parametrize("batch", [7, 10000])
-def test_equals_brute_force(spark, batch):
+@pytest.mark.parametrize(("batch", "together"), [(7, 1 << 16), (7, 5), (10000, 1 << 16), (10000, 5)])
+def test_equals_brute_force(spark, monkeypatch, batch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     rows = corpus(batch)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     try:
@@ -63,3 +65,13 @@ def test_odd_rows(spark):
     out = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in out) == [(0, 300), (2, 300), (2, 300), (3, 0)]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_share_an_id_are_not_lost(spark):
+    one, two = ("".join(random.Random(i).choices("abcdefgh ", k=300)) for i in (1, 2))
+    rows = [(2, one, 1, "s"), (2, two, 1, "s"), (3, one, 1, "s"), (4, two, 1, "s"), (5, one, 1, "s"), (6, two, 1, "s")]
+    out = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    left = b"|".join(bytes(r.kept) for r in out)
+    assert one.encode() in left and two.encode() in left
+    assert [len(r.kept) for r in out if r.doc_id == 2] == [300, 300]
+    assert sum(len(r.kept) for r in out) == 900  # the text that does not stand for the id has another first place
