@@ -40,27 +40,27 @@ def features(text: bytes) -> np.ndarray:
 
 
 def _train(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> np.ndarray:
-    """Weights and bias of a linear support vector machine (squared hinge loss, accelerated descent)."""
-    x = np.hstack((x, np.ones((len(x), 1), np.float32)))
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    """Weights and bias of a linear support vector machine (squared hinge loss, accelerated descent).
+
+    ``y`` is 1 or -1, and 0 for a row that takes no part.
+    """
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), (y < 0) * 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - 0.2 * (ridge * ahead - 2 * x.T @ (share * y * slack))
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        new = ahead - 0.2 * (ridge * ahead - 2 * np.append(x.T @ pull, pull.sum()))
         w, ahead = new, new + step / (step + 3) * (new - w)
     return w
 
 
 class _Votes:
-    """One machine for every two classes."""
+    """One machine for every two classes; rows without a label take no part."""
 
     def __init__(self, x: np.ndarray, labels: np.ndarray) -> None:
-        self.classes = sorted(set(labels))
+        self.classes = sorted(set(labels) - {None})
         self.pairs = list(combinations(range(len(self.classes)), 2))
-        weights = []
-        for a, b in self.pairs:
-            rows = np.isin(labels, (self.classes[a], self.classes[b]))
-            weights.append(_train(x[rows], np.where(labels[rows] == self.classes[a], 1, -1).astype(np.float32)))
+        sides = lambda a, b: (labels == self.classes[a]).astype(np.float32) - (labels == self.classes[b])
+        weights = [_train(x, sides(a, b)) for a, b in self.pairs]
         self.weights = np.array(weights, np.float32).reshape(-1, SLOTS + 1)
 
     def __call__(self, x: np.ndarray) -> tuple[str, float]:
@@ -81,7 +81,7 @@ class LanguageModel:
         family = {lang: name for name, members in families.items() for lang in members}
         langs_, groups = np.array(langs, object), np.array([family.get(v, v) for v in langs], object)
         self.families = _Votes(x, groups)
-        self.languages = {g: _Votes(x[groups == g], langs_[groups == g]) for g in self.families.classes}
+        self.languages = {g: _Votes(x, np.where(groups == g, langs_, None)) for g in self.families.classes}
 
     def predict(self, text: bytes) -> tuple[str, float]:
         if not self.families.classes:
@@ -108,12 +108,12 @@ def fit(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_buffer().to_pybytes()).tobytes() for t in pc.utf8_lower(batch.column(1))]
+            found = [features(t.as_buffer().to_pybytes()).astype(np.float16).tobytes() for t in pc.utf8_lower(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "x"])
 
-    seen = picked.select("lang", "text").mapInArrow(run, "lang string, x binary").sort("lang", "x").collect()
-    x = np.frombuffer(b"".join(bytes(r.x) for r in seen), np.float32).reshape(-1, SLOTS)
-    return LanguageModel(x, [r.lang for r in seen])
+    seen = picked.select("lang", "text").mapInArrow(run, "lang string, x binary").sort("lang", "x").toArrow()
+    x = np.concatenate([np.zeros((0, SLOTS), np.float32), *(np.array(row.as_buffer()).view(np.float16)[None].astype(np.float32) for row in seen["x"])])
+    return LanguageModel(x, seen["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

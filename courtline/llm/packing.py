@@ -17,10 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.common import table
+from courtline.llm.simhash import near_duplicates
 
 GROUP = 8192  # documents packed together
 
 
+def words() -> Column:
+    """The number of words of ``text``."""
+    return F.regexp_count("text", F.lit(r"\S+"))
+
+
 def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int]]:
     """Sequence and offset of each item, longest items first; no length may be over ``capacity``."""
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
@@ -74,10 +80,11 @@ def pack(
     without tokens (a null or empty text) has a row with a null ``sequence``.
     Null sources are one source.  Repeated rows are packed apart, as copies.
     """
-    length = F.regexp_count("text", F.lit(r"\S+")) if length is None else length
+    length = words() if length is None else length
     cluster = F.xxhash64("text") if cluster is None else cluster
-    if group is None:
-        group = F.pmod(F.xxhash64("doc_id"), F.lit(1 + docs.count() // GROUP))
+    if group is None:  # rows without an id are dealt by their cluster, as they must not all meet
+        dealt_by = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), cluster))
+        group = F.pmod(dealt_by, F.lit(1 + docs.count() // GROUP))
     narrow = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(length, F.lit(0)).cast("long").alias("tokens"),
@@ -110,5 +117,9 @@ def pack(
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return pack(table(spark, folder, "documents"))
+    """The training sequence and offset of every piece of every document; near duplicates never share a sequence."""
+    docs = table(spark, folder, "documents")
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    counted = docs.select("doc_id", "source", words().alias("tokens"), F.xxhash64("text").alias("copies"))  # the texts need not travel
+    told = counted.join(groups, "doc_id", "left")
+    return pack(told, length=F.col("tokens"), cluster=F.coalesce("component_id", "copies"))

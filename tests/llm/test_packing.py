@@ -1,7 +1,8 @@
 import random
 from collections import defaultdict
 
-from courtline.llm.packing import best_fit, pack
+from courtline.llm.packing import best_fit, document_sequences, pack
+from courtline.llm.simhash import near_duplicates
 
 
 def slow_best_fit(lengths, sources, clusters, capacity):
@@ -66,3 +67,22 @@ def test_odd_rows(spark):
     out = pack(spark.createDataFrame(rows, schema)).collect()
     assert len(out) == 3 and len({x.sequence for x in out}) == 3
     assert pack(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    held = defaultdict(list)
+    for x in document_sequences(spark, medium).where("sequence is not null").collect():
+        held[x.sequence].append(groups[x.doc_id])
+    assert len(set(groups.values())) < len(groups)
+    assert all(len(set(g)) == len(g) for g in held.values())
+
+
+def test_rows_without_an_id_are_spread(spark):
+    rows = [(None, f"a {i}", f"s{i % 50}") for i in range(20_000)]
+    out = pack(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("sequence is not null").collect()
+    groups = defaultdict(int)
+    for x in out:
+        groups[x.sequence.split("-")[0]] += 1
+    assert len(out) == 20_000 and len(groups) == 3 and max(groups.values()) < 8000

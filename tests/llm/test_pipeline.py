@@ -10,7 +10,7 @@ def test_stages_in_order(spark):
     prose = lambda n: " ".join("".join(r.choices("abcdefghij", k=r.randint(2, 9))) for _ in range(n))
     shared = prose(60)
     rows = [(i, prose(80) + (" " + shared if i % 10 == 0 else ""), r.choice(["en", "de"]), r.choice(["s1", "s2", None])) for i in range(200)]
-    rows += [(1000 + i, rows[i][1], "en", "s1") for i in range(20)] + [(2000, None, "en", "s1"), (2001, "123", None, "s2"), (2002, "", "en", None)]
+    rows += [(1000 + i, rows[i][1], "en", "s1") for i in range(20)] + [(2000, None, "en", "s1"), (2001, "123", None, "s2"), (2002, "", "en", None), rows[7]]
     docs = spark.createDataFrame([(*x, len(x[1] or "")) for x in rows], "doc_id long, text string, lang string, source string, n_chars long")
     outs = []
     for name, stage in STAGES:
