@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from courtline.llm.html import extract, main_text, page_texts
@@ -37,6 +38,39 @@ def test_short_section_next_to_a_long_one():
     assert main_text(page) == f"One\n{PROSE}\n{PROSE}\nTwo\nA short end."
 
 
+def test_teaser_in_an_article_element():
+    body, text = f"<h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p>", f"Title\n{PROSE}\n{PROSE}"
+    teaser = "<article><h3>Also read</h3><p>Ten boats, all of them blue.</p></article>"
+    for side in (f'<div class="sidebar">{teaser}</div>', f"<aside>{teaser}</aside>", f'<div class="sidebar">{teaser * 3}</div>'):
+        assert main_text(f"<body><div>{body}</div>{side}</body>") == text
+        assert main_text(f"<body>{side}<article>{body}</article></body>") == text
+
+
+def test_comments_in_article_elements():
+    body, text = f"<h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p>", f"Title\n{PROSE}\n{PROSE}"
+    comment = f'<article id="div-comment-1" class="comment-body"><p>{PROSE}</p></article>'
+    for around in ("article", "div"):
+        article = f'<{around} class="post comments-open">{body}</{around}>'
+        assert main_text(f'<body>{article}<section id="comments"><ol>{f"<li>{comment}</li>" * 9}</ol></section></body>') == text
+        assert main_text(f"<body><div>{article}{comment * 9}</div></body>") == text
+
+
+def test_each_paragraph_in_its_own_containers():
+    for open_, close in (("<div>", "</div>"), ("<div><div>", "</div></div>"), ("<section><div><div>", "</div></div></section>")):
+        body = "".join(f"{open_}<p>{i} {PROSE}</p>{close}" for i in range(4))
+        page = f'<body><div><ul><li><a href="/">Home of the boats</a></li></ul></div><div id="content">{body}</div><div>© us</div></body>'
+        assert main_text(page) == "\n".join(f"{i} {PROSE}" for i in range(4))
+
+
+def test_long_broken_pages_take_linear_time():
+    n = 100_000
+    for page in ('<a href="x ' * n, '<a href="x>' * n + '"', "<a" * n, "<h1>" * n, "<b>" * n + "<hr>x" * n, "<b><div>" + "<i>" * n + "</b>" * n, "</script" * n, "<!--" * n):
+        start = time.process_time()
+        main_text(page)
+        assert time.process_time() - start < 5, page[:20]
+    assert main_text(f'<p class="x>One</p><p>{PROSE}</p>').endswith(PROSE)
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<html><body></body></html>") == main_text("<script>x") == ""
     assert main_text("just text, no tags") == "just text, no tags"
