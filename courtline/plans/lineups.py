@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.columns import clock_seconds
 from courtline.plans.plays import actions
 from courtline.plans.star import loaded_tables
 from courtline.session import configure
@@ -59,3 +60,53 @@ def player_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     feeds = Feeds.in_folder(spark, folder)
     return plus_minus_of(actions(spark, folder), loaded_tables(feeds)["fact_player_game_stats"], home_teams(feeds))
+
+
+def lineup_ratings_of(acts: DataFrame, stats: DataFrame, homes: DataFrame) -> DataFrame:
+    """Time on court, points scored and points allowed of each five-player lineup.
+
+    A game's substitutions cut it into numbered stretches, in each of which the
+    same players are on court.  Points and time are summed up by stretch, and the
+    players are listed by stretch, so that no play is matched with ten players.
+    Stretches with more or fewer than five players of a side don't count for it.
+    """
+    order = Window.partitionBy("game_id").orderBy("order_number", "action_number")
+    period = Window.partitionBy("game_id", "period").orderBy("order_number", "action_number")
+    moves = F.coalesce((F.col("action_type") == "substitution") & F.col("sub_type").isin("in", "out"), F.lit(False))
+    score = lambda side: F.coalesce(F.last(f"score_{side}", ignorenulls=True).over(order), F.lit(0))
+    length = F.when(F.col("period") >= 5, 300.0).otherwise(720.0)
+    left = F.when(F.row_number().over(period) == 1, length).otherwise(F.lag("left").over(period))
+    played = (
+        acts.select("game_id", "period", "order_number", "action_number", "player_id", moves.alias("moves"), (F.col("sub_type") == "in").alias("on"),
+                    score("home").alias("home"), score("away").alias("away"), clock_seconds(F.col("clock")).alias("left"))
+        .select("game_id", "player_id", "moves", "on", F.sum(F.col("moves").cast("int")).over(order).alias("after"),
+                (F.col("home") - F.lag("home", 1, 0).over(order)).alias("home"), (F.col("away") - F.lag("away", 1, 0).over(order)).alias("away"),
+                F.greatest(left - F.col("left"), F.lit(0.0)).alias("seconds"))
+    )
+    stretches = played.groupBy("game_id", (F.col("after") - F.col("moves").cast("int")).alias("stretch")).agg(
+        F.sum("home").alias("home"), F.sum("away").alias("away"), F.sum("seconds").alias("seconds"))
+    ends = stretches.groupBy("game_id").agg(F.max("stretch").alias("last"))
+
+    changes = played.where("moves").select("game_id", "player_id", "on", F.col("after").alias("from")).unionByName(
+        stats.select("game_id", "player_id", F.col("starter").alias("on"), F.lit(0).cast("long").alias("from")))
+    turns = Window.partitionBy("game_id", "player_id").orderBy("from")
+    real = changes.withColumn("changed", F.col("on") != F.lag("on", 1, False).over(turns)).where("changed")
+    spells = real.withColumn("until", F.lead("from").over(turns) - 1).where("on").join(ends, "game_id")
+    court = spells.join(stats.select("game_id", "player_id", "team_id"), ["game_id", "player_id"]).join(homes, "game_id").select(
+        "game_id", "player_id", "team_id", (F.col("team_id") == F.col("home_team_id")).alias("at_home"),
+        # a player who comes on with the last action is on court in no stretch
+        F.explode(F.when(F.col("from") <= F.col("last"), F.sequence("from", F.coalesce("until", "last")))).alias("stretch"))
+    fives = court.groupBy("game_id", "stretch", "at_home").agg(F.min("team_id").alias("team_id"), F.sort_array(F.collect_list("player_id")).alias("five")).where(F.size("five") == 5)
+    own, other = (F.when(F.col("at_home"), a).otherwise(F.col(b)) for a, b in ((F.col("home"), "away"), (F.col("away"), "home")))
+    by_game = fives.join(stretches, ["game_id", "stretch"]).groupBy("team_id", F.array_join("five", "-").alias("lineup"), "game_id").agg(
+        F.sum("seconds").alias("seconds"), F.sum(own).alias("own"), F.sum(other).alias("other"))
+    return by_game.groupBy("team_id", "lineup").agg(
+        F.count("*").alias("games"), F.sum("seconds").alias("seconds"),
+        F.sum("own").cast("long").alias("points_for"), F.sum("other").cast("long").alias("points_against"))
+
+
+def lineup_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """How each five-player lineup did over all games."""
+    configure(spark)
+    feeds = Feeds.in_folder(spark, folder)
+    return lineup_ratings_of(actions(spark, folder), loaded_tables(feeds)["fact_player_game_stats"], home_teams(feeds))

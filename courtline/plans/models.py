@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +43,10 @@ def _fit_score(train: DataFrame, score: DataFrame, features: list[str], label: s
                            standardization=True),
     ])
     model = pipe.fit(train)
-    return model.transform(score).withColumn("p", vector_to_array("probability")[1])
+    # scored by a plain expression over the learned weights: tasks get neither vectors nor the model
+    learned = model.stages[-1]
+    total = sum((F.col(f) * float(w) for f, w in zip(features, learned.coefficients, strict=True)), F.lit(float(learned.intercept)))
+    return score.withColumn("p", 1 / (1 + F.exp(-total)))
 
 
 # ------------------------------------------------------------------ shots
