@@ -54,6 +54,20 @@ def key_counts(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataF
     )
 
 
+def content_digest(table: DataFrame, name: str) -> DataFrame:
+    """One row: ``table_name``, its number of rows, and a digest of them as a multiset.
+
+    Each row has two 64-bit hashes over its values and over which of them are
+    null; their sums don't depend on the order of the rows.  Tables with equal
+    rows have equal digests, and others differ but for a chance of about 2^-128.
+    No row is moved to be compared.
+    """
+    nulls = [F.col(c).isNull() for c in table.columns]
+    hashes = F.xxhash64(*table.columns, *nulls), F.xxhash64(F.lit("second"), *nulls, *reversed(table.columns))
+    total = lambda h: F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("string")
+    return table.agg(F.count("*").alias("rows"), F.concat_ws(" ", *map(total, hashes)).alias("digest")).select(F.lit(name).alias("table_name"), "rows", "digest")
+
+
 def _null_safe_on(left_cols: list[str], right_cols: list[str]) -> Column:
     cond = F.lit(True)
     for a, b in zip(left_cols, right_cols):

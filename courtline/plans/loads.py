@@ -432,24 +432,12 @@ def idempotency_audit(spark: SparkSession, folder: str, root: str | None = None)
     first_id = wh.manifest_ids()[-1]
     upsert_load(spark, feeds, wh, run_checks=False)
     second_id = wh.manifest_ids()[-1]
-    a, b = wh.tables(first_id), wh.tables(second_id)
-    rows = []
-    for name in S.TABLE_NAMES:
-        diff = a[name].exceptAll(b[name]).unionByName(b[name].exceptAll(a[name]))
-        rows.append(
-            a[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_a"), F.lit(0).alias("_b"),
-                           F.lit(0).alias("_d"))
-            .unionByName(b[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_a"),
-                                        F.lit(1).alias("_b"), F.lit(0).alias("_d")))
-            .unionByName(diff.select(F.lit(name).alias("table_name"), F.lit(0).alias("_a"),
-                                     F.lit(0).alias("_b"), F.lit(1).alias("_d")))
-        )
-    agg = _union(rows).groupBy("table_name").agg(
-        F.sum("_a").alias("first_count"), F.sum("_b").alias("second_count"), F.sum("_d").alias("_diff"))
-    out = _all_tables(spark, agg, {"first_count": 0, "second_count": 0, "_diff": 0})
-    return out.select("table_name", "first_count", "second_count",
-                      (F.col("first_count") == F.col("second_count")).alias("same_count"),
-                      (F.col("_diff") == 0).alias("same_content"))
+    first, second = (_union([M.content_digest(df, n) for n, df in wh.tables(i).items()]) for i in (first_id, second_id))
+    both = first.withColumnsRenamed({"rows": "first_count", "digest": "_first"}).join(
+        second.withColumnsRenamed({"rows": "second_count", "digest": "_second"}), "table_name")
+    return both.select("table_name", "first_count", "second_count",
+                       (F.col("first_count") == F.col("second_count")).alias("same_count"),
+                       ((F.col("first_count") == F.col("second_count")) & (F.col("_first") == F.col("_second"))).alias("same_content"))
 
 
 def resume_load(spark: SparkSession, folder: str, root: str) -> DataFrame:

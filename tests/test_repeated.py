@@ -3,6 +3,7 @@
 import tempfile
 from pathlib import Path
 
+from courtline.operators import merge as M
 from courtline.operators.repeated import split_repeated
 from courtline.streaming import pbp_stream
 
@@ -21,3 +22,14 @@ def test_stream_keeps_no_rows_in_memory(spark, small):
     root = tempfile.mkdtemp(prefix="stream-")
     pbp_stream.run_action_stream(spark, f"{small}/pbp*.parquet", root)
     assert Path(f"{root}/checkpoint/commits").exists() and not Path(f"{root}/checkpoint/state").exists()
+
+
+def test_content_digest_tells_multisets_apart(spark):
+    def digest(*rows):
+        return M.content_digest(spark.createDataFrame(list(rows), "a string, b string, c double"), "t").first()
+
+    base = digest(("x", None, 1.0), ("y", "z", None))
+    assert base == digest(("y", "z", None), ("x", None, 1.0)) and base.rows == 2
+    for other in ([(None, "x", 1.0), ("y", "z", None)], [("x", None, 1.0)] * 2, [("x", None, 1.0), ("z", "y", None)], [("x", "", 1.0), ("y", "z", None)]):
+        assert digest(*other).digest != base.digest
+    assert digest().rows == 0
