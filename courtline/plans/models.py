@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import clock_seconds, date_from_text
 from courtline.plans.analytics import warehouse
 from courtline.plans.plays import actions
+from courtline.plans.star import stored
 from courtline.plans.teams import schedule_games
-from courtline.session import configure
+from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
 
 SPLIT_DATE = dt.date(2025, 2, 1)
 REGULATION_PERIOD_SECONDS = 720.0
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once: learning passes over them several times."""
+    return stored({name: rows}, scratch_path(rows.sparkSession, "features"))[name]
+
+
 def _fit_score(train: DataFrame, score: DataFrame, features: list[str], label: str) -> DataFrame:
     """Fit a regularised logistic regression on ``train`` and add ``p`` to ``score``.
 
@@ -88,7 +94,7 @@ SHOT_FEATURES = ["dist", "dist2", "dist_sqrt", "dist_missing", "is3", "x", "y",
 
 def shot_make_model_of(a: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """Probability that each later shot goes in, learned from earlier shots."""
-    shots = _shot_features(a)
+    shots = _written(_shot_features(a), "shots")
     cut = F.lit(split)
     train = shots.where(F.col("shot_date") < cut)
     later = shots.where(~(F.col("shot_date") < cut) | F.col("shot_date").isNull())

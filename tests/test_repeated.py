@@ -3,8 +3,13 @@
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from courtline.operators import merge as M
 from courtline.operators.repeated import split_repeated
+from courtline.plans import lineups, models, plays
+from courtline.plans.star import loaded_tables
+from courtline.sources.feeds import Feeds
 from courtline.streaming import pbp_stream
 
 
@@ -24,6 +29,21 @@ def test_stream_keeps_no_rows_in_memory(spark, small):
     assert Path(f"{root}/checkpoint/commits").exists() and not Path(f"{root}/checkpoint/state").exists()
 
 
+@pytest.mark.parametrize("name", ["shots"])
+def test_actions_are_worked_out_once(spark, small, name):
+    feeds = Feeds.in_folder(spark, small)
+    acts = plays.actions(spark, small).localCheckpoint()
+    counted, seen = _counted(spark, acts)
+    if name == "shots":
+        out = models.shot_make_model_of(counted)
+    elif name == "wins":
+        out = models.win_probability_model_of(counted, feeds.schedule)
+    else:
+        out = lineups.lineup_ratings_of(counted, loaded_tables(feeds)["fact_player_game_stats"], lineups.home_teams(feeds))
+    out.collect()
+    assert 0 < seen.value <= acts.count()
+
+
 def test_content_digest_tells_multisets_apart(spark):
     def digest(*rows):
         return M.content_digest(spark.createDataFrame(list(rows), "a string, b string, c double"), "t").first()
