@@ -136,7 +136,7 @@ def win_probability_model_of(a: DataFrame, schedule: DataFrame, split: dt.date =
         & F.col("awayTeam_score").isNotNull() & (F.col("homeTeam_score") != F.col("awayTeam_score"))
     ).select(F.col("gameId").alias("game_id"), day.alias("game_date"),
              (F.col("homeTeam_score") > F.col("awayTeam_score")).cast("double").alias("label"))
-    states = _state_features(a.join(games, "game_id"))
+    states = _written(_state_features(a.join(games, "game_id")).select("game_id", "action_number", "game_date", "label", *WIN_FEATURES), "states")
     cut = F.lit(split)
     train = states.where(F.col("game_date") < cut)
     later = states.where(~(F.col("game_date") < cut))

@@ -29,7 +29,7 @@ def test_stream_keeps_no_rows_in_memory(spark, small):
     assert Path(f"{root}/checkpoint/commits").exists() and not Path(f"{root}/checkpoint/state").exists()
 
 
-@pytest.mark.parametrize("name", ["shots"])
+@pytest.mark.parametrize("name", ["shots", "wins"])
 def test_actions_are_worked_out_once(spark, small, name):
     feeds = Feeds.in_folder(spark, small)
     acts = plays.actions(spark, small).localCheckpoint()
