@@ -37,7 +37,12 @@ def replace_by_key(current: DataFrame, incoming: DataFrame, key: list[str]) -> C
 
 
 def replace_games(current: DataFrame, incoming: DataFrame, scope: DataFrame) -> Change:
-    """Delete every current row of a game in ``scope``, then append ``incoming``."""
+    """Delete every current row of a game in ``scope``, then append ``incoming``.
+
+    Every task gets the ids of the games, which are few beside their rows, so
+    that the current rows stay where they are.
+    """
+    scope = F.broadcast(scope)
     kept = current.join(scope, "game_id", "left_anti")
     removed = current.join(scope, "game_id", "left_semi")
     return Change(kept.unionByName(incoming), removed, incoming)

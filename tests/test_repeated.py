@@ -29,7 +29,7 @@ def test_stream_keeps_no_rows_in_memory(spark, small):
     assert Path(f"{root}/checkpoint/commits").exists() and not Path(f"{root}/checkpoint/state").exists()
 
 
-@pytest.mark.parametrize("name", ["shots", "wins"])
+@pytest.mark.parametrize("name", ["shots", "wins", "lineups"])
 def test_actions_are_worked_out_once(spark, small, name):
     feeds = Feeds.in_folder(spark, small)
     acts = plays.actions(spark, small).localCheckpoint()
@@ -44,6 +44,19 @@ def test_actions_are_worked_out_once(spark, small, name):
     assert 0 < seen.value <= acts.count()
 
 
+def test_replacing_games_leaves_current_rows_in_place(spark):
+    current = spark.range(1000).selectExpr("cast(id % 10 as string) game_id", "id")
+    scope = spark.range(2).selectExpr("cast(id as string) game_id").distinct()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        change = M.replace_games(current, current.limit(0), scope)
+        assert "SortMergeJoin" not in change.table._jdf.queryExecution().sparkPlan().toString()
+        assert change.table.count() == 800 and change.removed.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_content_digest_tells_multisets_apart(spark):
     def digest(*rows):
         return M.content_digest(spark.createDataFrame(list(rows), "a string, b string, c double"), "t").first()
