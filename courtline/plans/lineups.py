@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import clock_seconds
 from courtline.plans.plays import actions
-from courtline.plans.star import loaded_tables
-from courtline.session import configure
+from courtline.plans.star import loaded_tables, stored
+from courtline.session import configure, scratch_path
 from courtline.sources.feeds import Feeds
 
 
@@ -83,6 +83,7 @@ def lineup_ratings_of(acts: DataFrame, stats: DataFrame, homes: DataFrame) -> Da
                 (F.col("home") - F.lag("home", 1, 0).over(order)).alias("home"), (F.col("away") - F.lag("away", 1, 0).over(order)).alias("away"),
                 F.greatest(left - F.col("left"), F.lit(0.0)).alias("seconds"))
     )
+    played = stored({"played": played}, scratch_path(acts.sparkSession, "lineups"))["played"]  # read for the points and for the players
     stretches = played.groupBy("game_id", (F.col("after") - F.col("moves").cast("int")).alias("stretch")).agg(
         F.sum("home").alias("home"), F.sum("away").alias("away"), F.sum("seconds").alias("seconds"))
     ends = stretches.groupBy("game_id").agg(F.max("stretch").alias("last"))
