@@ -23,6 +23,17 @@ def test_split_repeated(spark):
     assert {7, 500, 501, 502, 503, 504} <= found and len(found) < 20
 
 
+def test_unique_actions_are_not_joined_by_position(spark, small):
+    """The part without repeats reaches the result by a filter alone, however large the table."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plays.actions(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") >= 2
+
+
 def test_stream_keeps_no_rows_in_memory(spark, small):
     root = tempfile.mkdtemp(prefix="stream-")
     pbp_stream.run_action_stream(spark, f"{small}/pbp*.parquet", root)
