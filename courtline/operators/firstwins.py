@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.schema import ORDER_COL, TYPE_OK_COL, TableContract
+from courtline.operators.repeated import split_repeated
+from courtline.schema import FACT_PLAY_BY_PLAY, ORDER_COL, TYPE_OK_COL, TableContract
 
 REASON = "reason"  # why a row is left out
 
@@ -35,6 +36,11 @@ def passing_rows(built: DataFrame, contract: TableContract) -> DataFrame:
     return built.where(rule_reason(contract).isNull())
 
 
+def _parts(rows: DataFrame, contract: TableContract) -> tuple[DataFrame, DataFrame | None]:
+    """The rows to search for repeated keys, and those of the long play-by-play whose key is unique."""
+    return split_repeated(rows, list(contract.key)) if contract is FACT_PLAY_BY_PLAY else (rows, None)
+
+
 def first_wins(built: DataFrame, contract: TableContract) -> DataFrame:
     """The rows a first-wins load keeps, with the hidden columns.
 
@@ -44,11 +50,12 @@ def first_wins(built: DataFrame, contract: TableContract) -> DataFrame:
     rows are sorted; the winners are then picked from the full rows by a join
     on the position, which is unique per row and therefore free of key skew.
     """
-    rows = passing_rows(built, contract)
+    rows, unique = _parts(passing_rows(built, contract), contract)
     won = (rows.groupBy(*contract.key).agg(F.min(ORDER_COL).alias(ORDER_COL))
            .select(ORDER_COL))
-    return rows.join(won, ORDER_COL).select(
-        *contract.column_names, ORDER_COL, TYPE_OK_COL)
+    cols = [*contract.column_names, ORDER_COL, TYPE_OK_COL]
+    kept = rows.join(won, ORDER_COL).select(*cols)
+    return kept if unique is None else kept.unionByName(unique.select(*cols))
 
 
 def quarantine(built: DataFrame, contract: TableContract, winners: DataFrame) -> DataFrame:
@@ -74,11 +81,13 @@ def judged(built: DataFrame, contract: TableContract) -> DataFrame:
     As in ``first_wins``, the winning positions come from narrow rows and are
     joined by position, so that no key gathers its copies in one task.
     """
-    rows = built.withColumn(REASON, rule_reason(contract))
+    rows, unique = _parts(built.withColumn(REASON, rule_reason(contract)), contract)
     won = rows.where(F.col(REASON).isNull()).groupBy(*contract.key).agg(F.min(ORDER_COL).alias(ORDER_COL))
     told = rows.join(won.select(ORDER_COL, F.lit(True).alias("_won")), ORDER_COL, "left")
     reason = F.coalesce(REASON, F.when(F.col("_won").isNull(), F.lit("duplicate_key")))
-    return told.select(*contract.column_names, ORDER_COL, TYPE_OK_COL, reason.alias(REASON))
+    cols = [*contract.column_names, ORDER_COL, TYPE_OK_COL]
+    out = told.select(*cols, reason.alias(REASON))
+    return out if unique is None else out.unionByName(unique.select(*cols, REASON))
 
 
 def left_out(rows: DataFrame, contract: TableContract) -> DataFrame:
