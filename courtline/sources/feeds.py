@@ -255,7 +255,7 @@ class Feeds:
         or a readable date are in the first part.  Both parts have all players.
         """
         date, _ = date_from_text(F.col("gameDateEst"))
-        later = self.schedule.where(date >= F.lit(day)).select("gameId").distinct()
+        later = F.broadcast(self.schedule.where(date >= F.lit(day)).select("gameId").distinct())
         native, text = self._box_groups()
         parts = []
         for how, name in (("left_anti", f"before {day}"), ("left_semi", f"from {day}")):
