@@ -4,6 +4,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import merge as M
 from courtline.operators.repeated import split_repeated
@@ -40,6 +41,17 @@ def test_stream_keeps_no_rows_in_memory(spark, small):
     assert Path(f"{root}/checkpoint/commits").exists() and not Path(f"{root}/checkpoint/state").exists()
 
 
+def _counted(spark, acts):
+    """``acts`` with a count of how often its rows are worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(period):
+        seen.add(1)
+        return period
+
+    return acts.withColumn("period", F.udf(look, "bigint")("period")), seen
+
+
 @pytest.mark.parametrize("name", ["shots", "wins", "lineups"])
 def test_actions_are_worked_out_once(spark, small, name):
     feeds = Feeds.in_folder(spark, small)
