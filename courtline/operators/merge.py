@@ -19,10 +19,14 @@ from courtline.schema import ORDER_COL, TYPE_OK_COL, TableContract
 class Change:
     """The next state of one table and what changed."""
 
-    table: DataFrame
+    kept: DataFrame       # current rows that stay
     removed: DataFrame    # current rows that were deleted or replaced
     added: DataFrame      # incoming rows appended
 
+    @property
+    def table(self) -> DataFrame:
+        return self.kept.unionByName(self.added)
+
 
 def replace_by_key(current: DataFrame, incoming: DataFrame, key: list[str]) -> Change:
     """Type-1 upsert: incoming keys replace whole rows, other current rows stay.
@@ -33,7 +37,7 @@ def replace_by_key(current: DataFrame, incoming: DataFrame, key: list[str]) -> C
     keys = incoming.select(*key).distinct()
     kept = current.join(keys, key, "left_anti")
     removed = current.join(keys, key, "left_semi")
-    return Change(kept.unionByName(incoming), removed, incoming)
+    return Change(kept, removed, incoming)
 
 
 def replace_games(current: DataFrame, incoming: DataFrame, scope: DataFrame) -> Change:
@@ -45,7 +49,7 @@ def replace_games(current: DataFrame, incoming: DataFrame, scope: DataFrame) ->
     scope = F.broadcast(scope)
     kept = current.join(scope, "game_id", "left_anti")
     removed = current.join(scope, "game_id", "left_semi")
-    return Change(kept.unionByName(incoming), removed, incoming)
+    return Change(kept, removed, incoming)
 
 
 def key_counts(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

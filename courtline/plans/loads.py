@@ -179,6 +179,9 @@ def _replace_fact(wh: Warehouse, name: str, current_parts: dict[str, str], incom
                   scope: DataFrame, load_id: str) -> tuple[dict[str, str], DataFrame, DataFrame]:
     """Replace the scope games' rows of one game fact, rewriting only touched blocks.
 
+    Current rows are written again by the tasks that read them, and only incoming
+    rows are brought together by block.  That leaves a block in one file more, so
+    blocks in more than two files on average are gathered again as a whole.
     Returns the new block -> folder map and the removed and added rows.
     """
     contract = S.BY_NAME[name]
@@ -189,7 +192,9 @@ def _replace_fact(wh: Warehouse, name: str, current_parts: dict[str, str], incom
     current = (wh.spark.read.schema(contract.struct_type()).parquet(*old).select(*contract.column_names)
                if old else wh.spark.createDataFrame([], contract.struct_type()))
     change = M.replace_games(current, incoming.select(*contract.column_names), scope)
-    written = wh.stage(name, change.table, load_id) if touched_blocks else {}
+    scattered = len(current.inputFiles()) > 2 * len(old)
+    moved, kept = (change.table, None) if scattered else (change.added, change.kept)
+    written = wh.stage(name, moved, load_id, kept) if touched_blocks else {}
     parts = {b: p for b, p in current_parts.items() if b not in touched_blocks}
     parts.update(written)
     return parts, change.removed, change.added

@@ -98,20 +98,25 @@ class Warehouse:
         return {n: self.read(n, parts) for n in S.TABLE_NAMES}
 
     # ------------------------------------------------------------ writing
-    def stage(self, name: str, df: DataFrame, load_id: str) -> dict[str, str]:
+    def stage(self, name: str, df: DataFrame, load_id: str, kept: DataFrame | None = None) -> dict[str, str]:
         """Write one table version; returns block -> folder of what was written.
 
         Game facts are written partitioned by block and sorted within each
-        file by game, so a reader of one game touches few row groups.  A block
-        is one file, written by one task, and there are as many tasks as blocks.
+        file by game, so a reader of one game touches few row groups.  The rows
+        of a block in ``df`` become one file, written by one task, and there are
+        as many tasks as blocks.  ``kept`` are rows read from this table's own
+        blocks: they lie together already, so they are written by the tasks
+        that read them.
         """
         contract = S.BY_NAME[name]
         base = f"{self.root}/{name}/v={load_id}"
         df = df.select(*contract.column_names)
         if contract.is_game_fact:
             sort = [c for c in ("game_id", "action_number", "player_id", "team_id") if c in df.columns]
-            (df.withColumn(BLOCK_COL, game_block("game_id"))
-             .repartition(BLOCK_COL).sortWithinPartitions(BLOCK_COL, *sort)
+            rows = df.withColumn(BLOCK_COL, game_block("game_id")).repartition(BLOCK_COL)
+            if kept is not None:
+                rows = rows.unionByName(kept.select(*df.columns, game_block("game_id").alias(BLOCK_COL)))
+            (rows.sortWithinPartitions(BLOCK_COL, *sort)
              .write.mode("errorifexists").partitionBy(BLOCK_COL).parquet(base))
             blocks = self._list(f"{base}/{BLOCK_COL}=*/*.parquet")
             found = sorted({p.rsplit("/", 2)[-2].split("=", 1)[1] for p in blocks})

@@ -95,6 +95,27 @@ def test_schedule_update_replaces_only_its_games(spark, small):
     assert all(new_ids[k] == v for k, v in old_ids.items())
 
 
+def test_replacing_games_moves_only_incoming_rows(spark):
+    wh, name = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), "fact_game_leaders"
+
+    def leaders(games, value):
+        return spark.createDataFrame([(f"{g:05d}", 1, 1, "points", float(value)) for g in games], S.BY_NAME[name].struct_type())
+
+    parts, want, files = wh.stage(name, leaders(range(300), 0), "0"), dict.fromkeys(range(300), 0), []
+    for turn in range(1, 5):
+        games = [turn, turn + 10, turn + 100, turn + 200, 299]
+        incoming = leaders(games[:-1], turn)
+        scope = leaders(games, 0).select("game_id").distinct()
+        parts, removed, added = loads._replace_fact(wh, name, parts, incoming, scope, str(turn))
+        assert removed.count() == (5 if turn == 1 else 4) and added.count() == 4
+        want = {g: v for g, v in want.items() if g != 299} | dict.fromkeys(games[:-1], turn)
+        now = wh.read(name, {name: parts})
+        assert sorted((int(r.game_id), r.value) for r in now.collect()) == sorted(want.items())
+        files.append(len(now.inputFiles()))
+    # the rows that stay have files apart from the new ones, until those become too many
+    assert files[0] == 6 and max(files) <= 9
+
+
 @pytest.mark.parametrize("stop_after", [0, 3, 10])
 def test_resume_after_stop_equals_one_run(spark, small, loaded, stop_after):
     wh, _ = loaded
